@@ -4,13 +4,15 @@ Parquet folders cannot be updated in place and an overwrite deletes the old
 files before the new ones exist.  A snapshot root instead holds one folder
 per version::
 
-    root/<version>/<table>/...      data of each table in that version
-    root/<version>/_committed/      marker written after every table
-
-A version becomes visible only once its marker exists, so a job that writes
-several tables publishes them together or not at all, and a failed run
-leaves the previous version current.  Old versions are kept; nothing here
-deletes data.
+    root/<version>/<table>/...      data written by that version
+    root/<version>/_committed/      marker listing every table's data folders
+
+A table of a version is the union of the data folders its marker lists.
+Replacing a table lists only its new folder; appending lists the previous
+folders plus the new one, so an append writes just the new rows.  A version
+becomes visible only once its marker exists, so a job that changes several
+tables publishes them together or not at all, and a failed run leaves the
+previous version current.  Nothing here deletes data.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from pyspark.sql import types as T
 
 MARKER = "_committed"
 Writer = Callable[[str], None]
+_MARKER_SCHEMA = T.StructType(
+    [T.StructField("version", T.StringType()), T.StructField("tables", T.StringType())]
+)
 
 
 def new_version() -> str:
@@ -48,30 +53,59 @@ def parquet_writer(
     return write
 
 
+def _as_writer(w: Writer | DataFrame) -> Writer:
+    return parquet_writer(w) if isinstance(w, DataFrame) else w
+
+
+def manifest(spark: SparkSession, root: str, version: str | None = None) -> dict[str, list[str]]:
+    """Data folders of every table in a version (default: the latest), empty if none."""
+    markers = _markers(spark, root)
+    if not markers:
+        return {}
+    version = version or max(markers)
+    return markers[version]
+
+
 def commit(
-    spark: SparkSession, root: str, tables: dict[str, Writer | DataFrame], version: str | None = None
+    spark: SparkSession,
+    root: str,
+    tables: dict[str, Writer | DataFrame] | None = None,
+    appends: dict[str, Writer | DataFrame] | None = None,
+    base: dict[str, list[str]] | None = None,
+    version: str | None = None,
 ) -> str:
-    """Write every table under a new version, then its marker; returns the version name."""
+    """Publish a new version: ``tables`` replace, ``appends`` add to the previous data.
+
+    Tables not named are carried over from the latest version.  ``base``
+    gives the data folders of appended tables that have no version yet.
+    Returns the new version's name.
+    """
     version = version or new_version()
-    base = f"{root.rstrip('/')}/{version}"
-    for name, writer in tables.items():
-        write = parquet_writer(writer) if isinstance(writer, DataFrame) else writer
-        write(f"{base}/{name}")
-    marker = spark.createDataFrame(
-        [(version, json.dumps(sorted(tables)))],
-        T.StructType([T.StructField("version", T.StringType()), T.StructField("tables", T.StringType())]),
-    )
-    marker.coalesce(1).write.mode("errorifexists").json(f"{base}/{MARKER}")
+    folder = f"{root.rstrip('/')}/{version}"
+    parts = dict(manifest(spark, root))
+    for name, w in (tables or {}).items():
+        _as_writer(w)(f"{folder}/{name}")
+        parts[name] = [f"{folder}/{name}"]
+    for name, w in (appends or {}).items():
+        _as_writer(w)(f"{folder}/{name}")
+        previous = parts.get(name) or (base or {}).get(name, [])
+        parts[name] = list(previous) + [f"{folder}/{name}"]
+    marker = spark.createDataFrame([(version, json.dumps(parts, sort_keys=True))], _MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MARKER}")
     return version
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Names of all committed versions under ``root``, oldest first (one small row each)."""
+def _markers(spark: SparkSession, root: str) -> dict[str, dict[str, list[str]]]:
     try:
-        rows = spark.read.schema("version string, tables string").json(f"{root.rstrip('/')}/*/{MARKER}")
-        return sorted({r["version"] for r in rows.select("version").collect()})
+        rows = spark.read.schema(_MARKER_SCHEMA).json(f"{root.rstrip('/')}/*/{MARKER}").collect()
     except AnalysisException:
-        return []
+        return {}
+    return {r["version"]: json.loads(r["tables"]) for r in rows}
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of all committed versions under ``root``, oldest first (one small row each)."""
+    return sorted(_markers(spark, root))
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
@@ -80,10 +114,11 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 
 def is_committed(spark: SparkSession, root: str, version: str) -> bool:
-    return version in committed_versions(spark, root)
+    return version in _markers(spark, root)
 
 
 def table_path(root: str, version: str, name: str) -> str:
+    """The folder a version wrote for table ``name``."""
     return f"{root.rstrip('/')}/{version}/{name}"
 
 
@@ -91,8 +126,8 @@ def read_table(
     spark: SparkSession, root: str, name: str, version: str | None = None, schema: T.StructType | None = None
 ) -> DataFrame:
     """Table ``name`` of the given (default: latest committed) version."""
-    version = version or latest_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
+    parts = manifest(spark, root, version).get(name)
+    if not parts:
+        raise FileNotFoundError(f"no committed table {name} under {root}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(root, version, name))
+    return reader.parquet(*parts)

@@ -61,6 +61,7 @@ class ValueRule:
     name: str
     column: str
     passes: Callable[[SparkColumn], SparkColumn]
+    sql: str  # the same condition in SQL, with ``{c}`` standing for the column
 
 
 @dataclass(frozen=True)
@@ -153,8 +154,8 @@ PRODUCTS = TableSpec(
     ),
     key="product_id",
     rules=(
-        ValueRule("positive_price", "unit_price", _positive),
-        ValueRule("stock", "stock_qty", _non_negative),
+        ValueRule("positive_price", "unit_price", _positive, "{c} > 0"),
+        ValueRule("stock", "stock_qty", _non_negative, "{c} >= 0"),
     ),
 )
 
@@ -171,8 +172,8 @@ SHOP_ORDERS = TableSpec(
     key="order_id",
     references=(Reference("customer_ref", "customer_id", "customers", "customer_id"),),
     rules=(
-        ValueRule("total", "total_amount", _non_negative),
-        ValueRule("status", "status", _status),
+        ValueRule("total", "total_amount", _non_negative, "{c} >= 0"),
+        ValueRule("status", "status", _status, "{c} IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')"),
     ),
 )
 
@@ -192,13 +193,14 @@ ORDER_ITEMS = TableSpec(
         Reference("product_ref", "product_id", "products", "product_id"),
     ),
     rules=(
-        ValueRule("quantity", "quantity", _positive),
-        ValueRule("positive_price", "unit_price", _positive),
-        ValueRule("discount", "discount_pct", _percent),
+        ValueRule("quantity", "quantity", _positive, "{c} > 0"),
+        ValueRule("positive_price", "unit_price", _positive, "{c} > 0"),
+        ValueRule("discount", "discount_pct", _percent, "{c} BETWEEN 0 AND 100"),
     ),
 )
 
 SALES_TABLES: tuple[TableSpec, ...] = (CUSTOMERS, PRODUCTS, SHOP_ORDERS, ORDER_ITEMS)
+SPECS: dict[str, TableSpec] = {t.name: t for t in SALES_TABLES}
 
 # The scraped marketplace catalog; every column may be missing.
 CATALOG_SCHEMA = T.StructType(
