@@ -33,6 +33,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlet.operators.batches import (
     ACCEPTED, REJECTED, UNDECIDED, exclusive_running_sum, holder_bounds, rule_names, settle,
@@ -41,7 +42,7 @@ from martlet.operators.changes import apply_deltas
 from martlet.session import scratch_path, shared_dir
 from martlet.sources import snapshots
 from martlet.sources.tables import load_table
-from martlet.specs import ORDER_STATUSES, SHOP_ORDERS
+from martlet.specs import ORDER_ITEMS, ORDER_STATUSES, PRODUCTS, SHOP_ORDERS
 
 B = "batch_id"
 
@@ -353,3 +354,44 @@ def place_order_batches_report(spark: SparkSession, root: str) -> DataFrame:
     return run.verdicts
 
 
+
+
+def insert_order_batches(
+    spark: SparkSession,
+    orders: DataFrame,
+    state_orders: DataFrame,
+    customers: DataFrame,
+    target_root: str,
+    work_root: str,
+    base: dict[str, list[str]] | None = None,
+) -> BatchRun:
+    """Append incoming order headers batch by batch, each batch only if all its orders pass.
+
+    Only the header rules apply: a new order id (not stored, not taken by an
+    earlier accepted batch, not repeated in the batch), a known customer, a
+    date, an allowed status and a non-negative total.
+    """
+    no_lines = spark.createDataFrame([], ORDER_ITEMS.schema.add("batch_id", T.LongType()))
+    no_products = spark.createDataFrame([], PRODUCTS.schema)
+    decided = decide(spark, orders, no_lines, state_orders, no_lines.drop(B), no_products, customers, work_root)
+    verdicts = decided.select(B, "accepted", "orders", "failed_rules").checkpoint(eager=True)
+    version = _publish_name(spark, work_root)
+    if not snapshots.is_committed(spark, target_root, version):
+        ok = verdicts.where("accepted").select(B)
+        new_orders = orders.join(ok, B, "left_semi").select(
+            *[F.col(c) if c in orders.columns else F.lit(None).cast(SHOP_ORDERS.column(c).spark_type).alias(c)
+              for c in state_orders.columns]
+        )
+        snapshots.commit(spark, target_root, tables={"batch_verdicts": verdicts},
+                         appends={"shop_orders": new_orders}, base=base, version=version)
+    return BatchRun(verdicts, version)
+
+
+def checked_order_insert_report(spark: SparkSession, root: str) -> DataFrame:
+    """Insert the incoming order headers of ``root`` batch by batch; return the verdict per batch."""
+    run = insert_order_batches(
+        spark, load_table(spark, root, "incoming_orders"), load_table(spark, root, "shop_orders"),
+        load_table(spark, root, "customers"), scratch_path(spark, "inserted"), scratch_path(spark, "inserting"),
+        base={"shop_orders": [f"{root.rstrip('/')}/shop_orders.parquet"]},
+    )
+    return run.verdicts

@@ -28,3 +28,13 @@ def test_place_order_batches_matches_sequential(spark, which, request):
     )
     assert got.columns == ["batch_id", "accepted", "orders", "lines", "units", "failed_rules"]
     assert got_rows == sorted(expected)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_checked_order_insert_matches_sequential(spark, which, request):
+    root = request.getfixturevalue(which)
+    got = order_batches.checked_order_insert_report(spark, root)
+    assert got.columns == ["batch_id", "accepted", "orders", "failed_rules"]
+    got_rows = sorted((r.batch_id, r.accepted, r.orders, list(r.failed_rules)) for r in got.collect())
+    expected = sequential.insert_orders(_pd(root, "incoming_orders"), _pd(root, "shop_orders"), _pd(root, "customers"))
+    assert got_rows == sorted(expected)
