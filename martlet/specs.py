@@ -199,6 +199,13 @@ ORDER_ITEMS = TableSpec(
     ),
 )
 
+# Feed of order lines waiting to be placed: a batch id, then the order-line columns.
+INCOMING_ORDER_ITEMS = TableSpec(
+    name="incoming_order_items",
+    columns=(ColumnSpec("batch_id", "bigint"),) + ORDER_ITEMS.columns,
+    key="item_id",
+)
+
 SALES_TABLES: tuple[TableSpec, ...] = (CUSTOMERS, PRODUCTS, SHOP_ORDERS, ORDER_ITEMS)
 SPECS: dict[str, TableSpec] = {t.name: t for t in SALES_TABLES}
 
