@@ -77,7 +77,8 @@ def commit(
     """Publish a new version: ``tables`` replace, ``appends`` add to the previous data.
 
     Tables not named are carried over from the latest version.  ``base``
-    gives the data folders of appended tables that have no version yet.
+    gives the data folders of tables that have no version yet; they are
+    appended to, or carried over as they are.
     Returns the new version's name.
     """
     version = version or new_version()
@@ -90,6 +91,8 @@ def commit(
         _as_writer(w)(f"{folder}/{name}")
         previous = parts.get(name) or (base or {}).get(name, [])
         parts[name] = list(previous) + [f"{folder}/{name}"]
+    for name, paths in (base or {}).items():
+        parts.setdefault(name, list(paths))
     marker = spark.createDataFrame([(version, json.dumps(parts, sort_keys=True))], _MARKER_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MARKER}")
     return version
