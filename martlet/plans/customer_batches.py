@@ -9,12 +9,12 @@ stored rows of its customer id.
 
 Only the stored-email rule depends on earlier batches, and only through
 *contested* emails: emails that some two different ids hold or take at any
-point.  A batch can be affected by an earlier one only if both touch an id
-associated with the same contested email, so batches are decided in rounds:
-a round settles every undecided batch none of whose contested emails is
-touched by an earlier undecided batch, evaluating it against the current
-accounts.  Rounds are checkpointed into a work folder, so a stopped run
-resumes after the last round.
+point.  A batch can be affected by an earlier one only if the earlier one
+may change who holds a contested email the later one gives out.  Batches
+are decided in rounds: a round settles every undecided batch that waits for
+no earlier undecided batch, evaluating it against the current accounts.
+Rounds are checkpointed into a work folder, so a stopped run resumes after
+the last round.
 """
 
 from __future__ import annotations
@@ -57,6 +57,23 @@ def _static_failures(rows: DataFrame) -> DataFrame:
     return by_row.unionByName(by_id).unionByName(by_email).distinct()
 
 
+def _blocked(reads: DataFrame, writes: DataFrame, undecided: DataFrame) -> DataFrame:
+    """Undecided batches that must wait for an earlier undecided batch.
+
+    A batch waits when an earlier undecided batch may change who holds an
+    email it reads, or reads an email it may change.  Batches that only
+    change the same accounts do not wait for each other: the final table
+    applies accepted rows in batch order anyway.
+    """
+    r = reads.join(undecided, B, "left_semi")
+    w = writes.join(undecided, B, "left_semi")
+    first_writer = w.groupBy("email").agg(F.min(B).alias("_first"))
+    first_reader = r.groupBy("email").agg(F.min(B).alias("_first"))
+    by_write = r.join(first_writer, "email").where(F.col("_first") < F.col(B)).select(B)
+    by_read = w.join(first_reader, "email").where(F.col("_first") < F.col(B)).select(B)
+    return by_write.unionByName(by_read).distinct()
+
+
 def current_accounts(customers: DataFrame, rows: DataFrame, status: DataFrame) -> DataFrame:
     """Accounts after applying the accepted batches: the latest accepted row per id, else the stored rows."""
     accepted = rows.join(status.where(F.col("status") == ACCEPTED), B, "left_semi")
@@ -80,9 +97,18 @@ def decide(spark: SparkSession, updates: DataFrame, customers: DataFrame, work_r
         assoc.groupBy("email").agg(F.count(F.lit(1)).alias("_ids")).where(F.col("_ids") > 1).select("email")
     )
     id_keys = assoc.join(contested, "email", "left_semi")
-    batch_keys = rows.select(B, "customer_id").distinct().join(id_keys, "customer_id").select(B, "email").distinct()
-    batch_keys = batch_keys.checkpoint(eager=True)
+    # a batch reads the contested emails it gives to accounts and may change
+    # who holds any contested email associated with an account it touches
+    reads = rows.where(F.col("email").isNotNull()).select(B, "email").distinct().join(contested, "email", "left_semi")
+    writes = rows.select(B, "customer_id").distinct().join(id_keys, "customer_id").select(B, "email").distinct()
+    # these small frames are read every round, so they are written once
+    reads, writes = reads.checkpoint(eager=True), writes.checkpoint(eager=True)
+    contested = contested.checkpoint(eager=True)
     candidates = id_keys.select("customer_id").distinct()
+    # only accounts tied to a contested email can ever cause a clash
+    stored_c = stored.join(candidates, "customer_id", "left_semi").checkpoint(eager=True)
+    rows_c = rows.join(candidates, "customer_id", "left_semi").checkpoint(eager=True)
+    probes_all = rows.join(contested, "email", "left_semi").checkpoint(eager=True)
 
     status = _resume(spark, work_root)
     if status is None:
@@ -94,17 +120,13 @@ def decide(spark: SparkSession, updates: DataFrame, customers: DataFrame, work_r
 
     while status.where(F.col("status") == UNDECIDED).limit(1).count() > 0:
         undecided = status.where(F.col("status") == UNDECIDED).select(B)
-        keyed = batch_keys.join(undecided, B, "left_semi")
-        first = keyed.groupBy("email").agg(F.min(B).alias("_first"))
-        blocked = keyed.join(first, "email").where(F.col("_first") < F.col(B)).select(B).distinct()
-        ready = undecided.join(blocked, B, "left_anti")
-        accounts = current_accounts(stored.join(candidates, "customer_id", "left_semi"),
-                                    rows.join(candidates, "customer_id", "left_semi"), status)
+        ready = undecided.join(_blocked(reads, writes, undecided), B, "left_anti")
+        accounts = current_accounts(stored_c, rows_c, status)
         holders = (
             accounts.where(F.col("email").isNotNull()).select("email", "customer_id").distinct()
             .groupBy("email").agg(F.count(F.lit(1)).alias("_n"), F.min("customer_id").alias("_min"))
         )
-        probes = rows.join(ready, B, "left_semi").join(contested, "email", "left_semi")
+        probes = probes_all.join(ready, B, "left_semi")
         clashes = (
             probes.join(holders, "email")
             .where((F.col("_n") > 1) | (F.col("_min") != F.col("customer_id")))
@@ -157,8 +179,8 @@ def _resume(spark: SparkSession, work_root: str) -> DataFrame | None:
 
 
 def _save(spark: SparkSession, work_root: str, status: DataFrame) -> DataFrame:
-    version = snapshots.commit(spark, work_root, {"status": status.repartition(B)})
-    return snapshots.read_table(spark, work_root, "status", version)
+    version = snapshots.commit(spark, work_root, {"status": status.repartition(B)}, carry=False)
+    return spark.read.parquet(snapshots.table_path(work_root, version, "status"))
 
 
 def checked_customer_batches_report(spark: SparkSession, root: str) -> DataFrame:

@@ -178,6 +178,7 @@ def decide(
 ) -> DataFrame:
     """Verdict per batch: ``batch_id, accepted, orders, lines, units, failed_rules``."""
     shared_dir(spark)
+    # rule-annotated inputs are read by every round, so they are written once
     o = order_static_rules(orders, state_orders, customers).checkpoint(eager=True)
     i = line_static_rules(items, orders, state_orders, state_items, products).checkpoint(eager=True)
     stock = product_stock(products)
@@ -284,8 +285,8 @@ def _resume(spark: SparkSession, work_root: str) -> DataFrame | None:
 
 
 def _save_round(spark: SparkSession, work_root: str, status: DataFrame) -> DataFrame:
-    version = snapshots.commit(spark, work_root, {"status": status.repartition(B)})
-    return snapshots.read_table(spark, work_root, "status", version)
+    version = snapshots.commit(spark, work_root, {"status": status.repartition(B)}, carry=False)
+    return spark.read.parquet(snapshots.table_path(work_root, version, "status"))
 
 
 def place_order_batches(

@@ -73,17 +73,19 @@ def commit(
     appends: dict[str, Writer | DataFrame] | None = None,
     base: dict[str, list[str]] | None = None,
     version: str | None = None,
+    carry: bool = True,
 ) -> str:
     """Publish a new version: ``tables`` replace, ``appends`` add to the previous data.
 
-    Tables not named are carried over from the latest version.  ``base``
+    Tables not named are carried over from the latest version (unless
+    ``carry`` is false, when the version holds only what it writes).  ``base``
     gives the data folders of tables that have no version yet; they are
     appended to, or carried over as they are.
     Returns the new version's name.
     """
     version = version or new_version()
     folder = f"{root.rstrip('/')}/{version}"
-    parts = dict(manifest(spark, root))
+    parts = dict(manifest(spark, root)) if carry else {}
     for name, w in (tables or {}).items():
         _as_writer(w)(f"{folder}/{name}")
         parts[name] = [f"{folder}/{name}"]
