@@ -215,3 +215,27 @@ def rule_counts(tables: dict[str, DataFrame], spec: TableSpec) -> DataFrame:
             .select(F.lit(ref.name).alias("rule"), "violations")
         )
     return union_all(parts).select(F.lit(spec.name).alias("table_name"), "rule", "violations")
+
+
+def type_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Values that do not fit their declared column type: ``column_name, value, problem``.
+
+    Works on raw input of any type (text from a file, wider numbers): a
+    value breaks its type when it is present but a safe cast to the declared
+    type yields null (a decimal with too many digits, text that is no date or
+    number), or when text is longer than the declared limit.  Nothing is cast
+    with a failing cast, so bad input is reported instead of raising.
+    """
+    parts = []
+    for c in spec.columns:
+        if c.name not in df.columns:
+            continue
+        v = F.col(c.name)
+        target = c.spark_type.simpleString()
+        bad_cast = v.isNotNull() & F.expr(f"try_cast(`{c.name}` AS {target})").isNull()
+        parts.append(df.where(bad_cast).select(
+            F.lit(c.name).alias("column_name"), v.cast("string").alias("value"), F.lit("type").alias("problem")))
+        if c.max_length is not None:
+            parts.append(df.where(F.length(v.cast("string")) > F.lit(c.max_length)).select(
+                F.lit(c.name).alias("column_name"), v.cast("string").alias("value"), F.lit("length").alias("problem")))
+    return union_all(parts)
