@@ -303,9 +303,10 @@ def place_order_batches(
 ) -> BatchRun:
     """Decide all batches, then publish new orders, order lines and products together.
 
-    Accepted orders and lines are appended (``base`` names the data folders of
-    the starting tables when ``target_root`` has no version yet); products are
-    replaced with stock lowered by the accepted quantities.  The version name
+    Accepted orders and lines are appended to the tables of ``target_root``,
+    or to the data folders ``base`` names for a root without a version yet;
+    with neither, the starting tables are published whole with the new rows.
+    Products are replaced with stock lowered by the accepted quantities.  The version name
     is fixed in ``work_root`` before publishing, so a rerun after a stop does
     not publish a second time.
     """
@@ -322,15 +323,21 @@ def place_order_batches(
         known = products.select("product_id").distinct()
         placed = items.join(ok, B, "left_semi").join(known, "product_id", "left_semi")
         new_products = apply_deltas(products, placed, "product_id", "stock_qty", "quantity")
-        snapshots.commit(
-            spark, target_root,
-            tables={"products": new_products, "batch_verdicts": verdicts},
-            appends={"shop_orders": new_orders, "order_items": new_items},
-            base=base, version=version,
-        )
+        tables, appends = {"products": new_products, "batch_verdicts": verdicts}, {}
+        for name, start, rows in (("shop_orders", state_orders, new_orders), ("order_items", state_items, new_items)):
+            _add_rows(spark, target_root, name, start, rows, base, tables, appends)
+        snapshots.commit(spark, target_root, tables=tables, appends=appends, base=base, version=version)
     return BatchRun(verdicts, version)
 
 
+def _add_rows(spark, target_root, name, start, rows, base, tables, appends) -> None:
+    """Append ``rows`` when the table's data folders are known, else publish ``start`` plus ``rows``."""
+    if name in snapshots.manifest(spark, target_root) or name in (base or {}):
+        appends[name] = rows
+    else:
+        tables[name] = start.unionByName(rows)
+
+
 def _publish_name(spark: SparkSession, work_root: str) -> str:
     """The version name this run publishes under, recorded once in ``work_root``."""
     path = f"{work_root.rstrip('/')}/_publish"
@@ -383,8 +390,9 @@ def insert_order_batches(
             *[F.col(c) if c in orders.columns else F.lit(None).cast(SHOP_ORDERS.column(c).spark_type).alias(c)
               for c in state_orders.columns]
         )
-        snapshots.commit(spark, target_root, tables={"batch_verdicts": verdicts},
-                         appends={"shop_orders": new_orders}, base=base, version=version)
+        tables, appends = {"batch_verdicts": verdicts}, {}
+        _add_rows(spark, target_root, "shop_orders", state_orders, new_orders, base, tables, appends)
+        snapshots.commit(spark, target_root, tables=tables, appends=appends, base=base, version=version)
     return BatchRun(verdicts, version)
 
 
