@@ -348,3 +348,28 @@ def top_customers_by_revenue(orders: DataFrame, k: int = 10) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "customer_id", "revenue", "orders"
     )
+
+
+def order_total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders whose stored total equals neither the gross nor the net sum of their lines.
+
+    Totals are recorded by the order service and are not derived from lines;
+    this report finds the orders where the two disagree either way.  Lines
+    are summed per order before the join; each distinct ``(order_id,
+    total_amount)`` of the orders is checked once.
+    """
+    money = T.DecimalType(24, 2)
+    gross = F.col("quantity") * F.col("unit_price")
+    discount = F.coalesce(F.col("discount_pct"), F.lit(Decimal("0.00")))
+    per_order = items.groupBy("order_id").agg(
+        F.sum(gross).alias("_g"), F.sum(gross * (F.lit(Decimal("100")) - discount)).alias("_n")
+    ).select(
+        "order_id",
+        round_money(F.col("_g")).cast(money).alias("gross_total"),
+        round_money(F.col("_n") * F.lit(Decimal("0.01"))).cast(money).alias("net_total"),
+    )
+    totals = orders.select("order_id", "total_amount").distinct()
+    j = totals.join(per_order, "order_id", "inner")
+    matches_gross = F.coalesce(F.col("total_amount") == F.col("gross_total"), F.lit(False))
+    matches_net = F.coalesce(F.col("total_amount") == F.col("net_total"), F.lit(False))
+    return j.where(~matches_gross & ~matches_net).select("order_id", "total_amount", "gross_total", "net_total")

@@ -401,3 +401,23 @@ GROUP BY c.is_premium
 
 def premium_order_share(spark: SparkSession, root: str) -> DataFrame:
     return sales.premium_order_share(_t(spark, root, "shop_orders"), _t(spark, root, "customers"))
+
+
+ORDER_TOTAL_MISMATCHES_SQL = """
+WITH t AS (SELECT DISTINCT order_id, total_amount FROM shop_orders),
+l AS (
+    SELECT order_id,
+           CAST(round(sum(quantity * unit_price), 2) AS DECIMAL(24,2)) AS gross_total,
+           CAST(round(sum(quantity * unit_price * (100 - coalesce(discount_pct, 0))) * CAST(0.01 AS DECIMAL(3,2)), 2)
+                AS DECIMAL(24,2)) AS net_total
+    FROM order_items GROUP BY order_id
+)
+SELECT t.order_id, t.total_amount, l.gross_total, l.net_total
+FROM t JOIN l ON t.order_id = l.order_id
+WHERE NOT coalesce(t.total_amount = l.gross_total, false) AND NOT coalesce(t.total_amount = l.net_total, false)
+"""
+
+
+def order_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose stored total matches neither the gross nor the net sum of their lines."""
+    return sales.order_total_mismatches(_t(spark, root, "shop_orders"), _t(spark, root, "order_items"))
