@@ -1,6 +1,6 @@
 """Catalog cleaning: fill gaps, drop duplicate rows, add quantity and total.
 
-The steps run in the notebook's order, and the order matters: filling can
+The steps run in a fixed order, and the order matters: filling can
 turn rows that differed only in a missing versus a 0 discount into
 duplicates, and the random quantity is added after deduplication so it
 cannot hide them.
@@ -47,7 +47,7 @@ def fill_text(df: DataFrame, cols: list[str] | None = None, text: str = NOT_AVAI
 
 
 def fill_catalog(df: DataFrame) -> DataFrame:
-    """The notebook's filling step: discount, then the four text columns."""
+    """The cleaning job's filling step: discount, then the four text columns."""
     return fill_text(fill_discount(df))
 
 
@@ -81,5 +81,5 @@ def clean_catalog(df: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def cleaned_for_reports(df: DataFrame) -> DataFrame:
-    """The catalog as the notebook's reports see it: filled and deduplicated."""
+    """The catalog as the catalog reports see it: filled and deduplicated."""
     return drop_duplicates(fill_catalog(nan_to_null(df)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.missing import nan_as_null
-from martlet.session import shared_dir
+from martlet.session import materialize, shared_dir
 
 
 def ascending_all(df: DataFrame) -> list[Column]:
@@ -64,16 +64,17 @@ def sort(df: DataFrame, by: str, ascending: bool = True, nulls_last: bool = True
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number every row 1..n under ``order`` without moving all rows into one task.
 
-    The sorted rows are checkpointed (a reliable checkpoint in the session's
-    shared folder) so that their split into partitions is fixed; each row's
-    position is then the count of rows in earlier partitions plus its index
-    within its own partition, using a table with one row per partition.
+    The sorted rows are written once to the session's shared folder together
+    with their partition id and an in-partition index, so the split into
+    partitions is fixed; each row's position is then the count of rows in
+    earlier partitions plus its index within its own partition, using a
+    table with one row per partition.
     """
     shared_dir(df.sparkSession)
     sorted_rows = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")
     )
-    fixed = sorted_rows.checkpoint(eager=True)
+    fixed = materialize(sorted_rows)
     sizes = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")

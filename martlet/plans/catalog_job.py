@@ -21,7 +21,7 @@ from martlet.functions.missing import nan_to_null
 from martlet.operators import cleaning, profile
 from martlet.sources import snapshots
 from martlet.sources.csv import read_csv_exact, write_csv
-from martlet.session import shared_dir
+from martlet.session import materialize, shared_dir
 from martlet.specs import CATALOG_SCHEMA
 
 CLEANED_SCHEMA = T.StructType(
@@ -41,8 +41,8 @@ class CleanCatalogRun:
 def run_clean_catalog(spark: SparkSession, source: str, target_root: str, seed: int = 42) -> CleanCatalogRun:
     """Clean the catalog CSV at ``source`` into a new version under ``target_root``."""
     shared_dir(spark)
-    # parse the multi-line CSV once; later steps read the checkpointed rows
-    raw = read_csv_exact(spark, source, CATALOG_SCHEMA).checkpoint(eager=True)
+    # parse the multi-line CSV once; later steps read the written rows
+    raw = materialize(read_csv_exact(spark, source, CATALOG_SCHEMA))
     filled = cleaning.fill_catalog(raw)
     cleaned = cleaning.clean_catalog(raw, seed)
     missing = profile.null_counts(raw, "before").unionByName(profile.null_counts(filled, "after"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators.batches import ACCEPTED, REJECTED, UNDECIDED
-from martlet.session import scratch_path, shared_dir
+from martlet.session import materialize, scratch_path, shared_dir
 from martlet.sources import snapshots
 from martlet.sources.tables import load_table
 from martlet.specs import CUSTOMERS
@@ -87,7 +87,7 @@ def decide(spark: SparkSession, updates: DataFrame, customers: DataFrame, work_r
     """Status per batch and the distinct batch rows, deciding batches in rounds."""
     shared_dir(spark)
     stored = customers.select(*COLS).distinct()
-    rows = updates.select(B, *COLS).distinct().checkpoint(eager=True)
+    rows = materialize(updates.select(B, *COLS).distinct())
     batches = rows.select(B).distinct()
 
     # emails associated with each id anywhere, and which emails two ids share
@@ -102,13 +102,13 @@ def decide(spark: SparkSession, updates: DataFrame, customers: DataFrame, work_r
     reads = rows.where(F.col("email").isNotNull()).select(B, "email").distinct().join(contested, "email", "left_semi")
     writes = rows.select(B, "customer_id").distinct().join(id_keys, "customer_id").select(B, "email").distinct()
     # these small frames are read every round, so they are written once
-    reads, writes = reads.checkpoint(eager=True), writes.checkpoint(eager=True)
-    contested = contested.checkpoint(eager=True)
+    reads, writes = materialize(reads), materialize(writes)
+    contested = materialize(contested)
     candidates = id_keys.select("customer_id").distinct()
     # only accounts tied to a contested email can ever cause a clash
-    stored_c = stored.join(candidates, "customer_id", "left_semi").checkpoint(eager=True)
-    rows_c = rows.join(candidates, "customer_id", "left_semi").checkpoint(eager=True)
-    probes_all = rows.join(contested, "email", "left_semi").checkpoint(eager=True)
+    stored_c = materialize(stored.join(candidates, "customer_id", "left_semi"))
+    rows_c = materialize(rows.join(candidates, "customer_id", "left_semi"))
+    probes_all = materialize(rows.join(contested, "email", "left_semi"))
 
     status = _resume(spark, work_root)
     if status is None:
@@ -166,7 +166,7 @@ def apply_customer_batches(
     """Decide every batch, then publish the final customers table and the verdicts together."""
     status, rows = decide(spark, updates, customers, work_root)
     stored = customers.select(*COLS)
-    result = verdicts(rows, stored.distinct(), status).checkpoint(eager=True)
+    result = materialize(verdicts(rows, stored.distinct(), status))
     final = current_accounts(stored, rows, status)
     version = snapshots.commit(spark, target_root, {"customers": final, "batch_verdicts": result})
     return CustomerBatchRun(result, snapshots.read_table(spark, target_root, "customers", version), version)

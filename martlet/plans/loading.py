@@ -8,8 +8,8 @@ checked against the rows that were *loaded* from the parent, so the tables
 are evaluated parents first: customers and products, then orders, then
 order lines.
 
-Every evaluated table is checkpointed once (each is read by the next
-table's reference check, the writes and the summary), and all outputs are
+Every evaluated table is written once to the shared folder (each is read
+by the next table's reference check, the writes and the summary), and all outputs are
 published as one snapshot version: the four loaded tables, the quarantine
 and the summary.  Nothing is replaced unless every table was written.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators.quality import email_holders, length_flags, null_flags, rule_flags
-from martlet.session import scratch_path, shared_dir
+from martlet.session import materialize, scratch_path, shared_dir
 from martlet.sources import snapshots
 from martlet.sources.tables import load_table
 from martlet.specs import CUSTOMERS, ORDER_ITEMS, PRODUCTS, SHOP_ORDERS, TableSpec
@@ -95,7 +95,7 @@ def load_sales_tables(spark: SparkSession, raw: dict[str, DataFrame], target_roo
     evaluated: dict[str, DataFrame] = {}
     ok: dict[str, DataFrame] = {}
     for spec in (CUSTOMERS, PRODUCTS, SHOP_ORDERS, ORDER_ITEMS):
-        ev = evaluate(raw[spec.name], spec, ok).checkpoint(eager=True)
+        ev = materialize(evaluate(raw[spec.name], spec, ok))
         evaluated[spec.name] = ev
         ok[spec.name] = loaded(ev).select(*loaded_columns(spec))
     quarantine = reduce(

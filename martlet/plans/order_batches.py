@@ -39,7 +39,7 @@ from martlet.operators.batches import (
     ACCEPTED, REJECTED, UNDECIDED, exclusive_running_sum, holder_bounds, rule_names, settle,
 )
 from martlet.operators.changes import apply_deltas
-from martlet.session import scratch_path, shared_dir
+from martlet.session import materialize, scratch_path, shared_dir
 from martlet.sources import snapshots
 from martlet.sources.tables import load_table
 from martlet.specs import ORDER_ITEMS, ORDER_STATUSES, PRODUCTS, SHOP_ORDERS
@@ -179,11 +179,11 @@ def decide(
     """Verdict per batch: ``batch_id, accepted, orders, lines, units, failed_rules``."""
     shared_dir(spark)
     # rule-annotated inputs are read by every round, so they are written once
-    o = order_static_rules(orders, state_orders, customers).checkpoint(eager=True)
-    i = line_static_rules(items, orders, state_orders, state_items, products).checkpoint(eager=True)
+    o = materialize(order_static_rules(orders, state_orders, customers))
+    i = materialize(line_static_rules(items, orders, state_orders, state_items, products))
     stock = product_stock(products)
     dem = demand(items.join(products.select("product_id").distinct(), "product_id", "left_semi"), stock)
-    dem = dem.checkpoint(eager=True)
+    dem = materialize(dem)
     static_stock = dem.select(
         B, F.when(~F.col("_stock_ok") | (F.col("_q") > F.col("_stock")), F.array(F.lit("stock")))
         .otherwise(F.array().cast("array<string>")).alias("_rules")
@@ -205,11 +205,10 @@ def decide(
         status = _save_round(spark, work_root, status)
 
     live_demand = dem.join(status.where(F.col("status") != REJECTED), B)
-    tight = (
+    tight = materialize(
         live_demand.where(F.col("_stock_ok"))
         .groupBy("product_id").agg(F.sum("_q").alias("_total"), F.max("_stock").alias("_s"))
         .where(F.col("_total") > F.col("_s")).select("product_id")
-        .checkpoint(eager=True)
     )
     while status.where(F.col("status") == UNDECIDED).limit(1).count() > 0:
         checks = (
@@ -311,7 +310,7 @@ def place_order_batches(
     not publish a second time.
     """
     verdicts = decide(spark, orders, items, state_orders, state_items, products, customers, work_root)
-    verdicts = verdicts.checkpoint(eager=True)
+    verdicts = materialize(verdicts)
     version = _publish_name(spark, work_root)
     if not snapshots.is_committed(spark, target_root, version):
         ok = verdicts.where("accepted").select(B)
@@ -382,7 +381,7 @@ def insert_order_batches(
     no_lines = spark.createDataFrame([], ORDER_ITEMS.schema.add("batch_id", T.LongType()))
     no_products = spark.createDataFrame([], PRODUCTS.schema)
     decided = decide(spark, orders, no_lines, state_orders, no_lines.drop(B), no_products, customers, work_root)
-    verdicts = decided.select(B, "accepted", "orders", "failed_rules").checkpoint(eager=True)
+    verdicts = materialize(decided.select(B, "accepted", "orders", "failed_rules"))
     version = _publish_name(spark, work_root)
     if not snapshots.is_committed(spark, target_root, version):
         ok = verdicts.where("accepted").select(B)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "martlet", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -59,3 +59,17 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/martlet/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    once (an eager ``checkpoint()`` of an unpersisted frame computes it a
+    second time to write it) and holds nothing in executor memory.  Column
+    values, including any partition ids computed before the write, are kept.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

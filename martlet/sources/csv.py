@@ -7,7 +7,7 @@ parallel (a single multi-line CSV file can only be read by one task).
 
 Reading comes in two flavours:
 
-* ``read_csv`` follows the notebook reader: a field equal to one of its
+* ``read_csv`` follows the pandas CSV reader: a field equal to one of its
   missing-value tokens becomes null, and column types are inferred after
   the tokens are removed, so a numeric column with ``NA`` gaps stays numeric.
 * ``read_csv_exact`` reads what ``write_csv`` wrote back unchanged under a
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text values the notebook's CSV reader treats as missing.
+# Text values the pandas CSV reader treats as missing by default.
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
@@ -114,7 +114,7 @@ def read_csv(
     tokens: tuple[str, ...] = MISSING_TOKENS,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read a headed CSV folder the way the notebook's reader does.
+    """Read a headed CSV folder the way the pandas CSV reader does.
 
     Missing-value tokens become null first; then the declared ``schema`` is
     applied, or, without one, each column's type is inferred from the

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from martlet.operators.changes import apply_deltas
 from martlet.plans import order_batches
 from martlet.specs import ORDER_ITEMS, SHOP_ORDERS
+from martlet.session import materialize
 from martlet.streaming import runtime
 
 B = "batch_id"
@@ -61,8 +62,8 @@ def _decide_complete(spark: SparkSession, state_root: str, customers: DataFrame,
     state_items = runtime.current(spark, state_root, "order_items")
     products = runtime.current(spark, state_root, "products")
     work = f"{state_root.rstrip('/')}/_rounds/e{epoch}-{uuid.uuid4().hex[:8]}"
-    new = order_batches.decide(spark, h.drop("_kind"), li.drop("_kind"), state_orders, state_items,
-                               products, customers, work).checkpoint(eager=True)
+    new = materialize(order_batches.decide(spark, h.drop("_kind"), li.drop("_kind"), state_orders, state_items,
+                                           products, customers, work))
     ok = new.where("accepted").select(B)
     new_orders = h.join(ok, B, "left_semi").select(
         *[F.col(c) if c in h.columns else F.lit(None).cast(SHOP_ORDERS.column(c).spark_type).alias(c)
