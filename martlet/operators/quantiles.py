@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 1_000_000
+ACCURACY = 200_000
 
 
 def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
