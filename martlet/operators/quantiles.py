@@ -5,15 +5,19 @@ buffer.  ``exact_quantiles`` gets the same answer in bounded memory:
 
 1. one aggregate returns count, min, max and, per wanted quantile, two
    approximate values from ``percentile_approx`` that bracket the exact rank;
-2. a second aggregate counts values below each bracket and inside it, and
-   the driver checks (on a handful of numbers) that each bracket really
-   holds the wanted ranks, widening any that does not to ``[min, max]``;
-3. only the values inside a bracket are ranked, with a window per
-   ``(column, quantile)``, and the two neighbours around the exact position
+2. a second aggregate counts, per bracket, the values below it, equal to
+   either edge and above it.  The driver checks on these few numbers that
+   each bracket holds the wanted ranks (widening any that does not to
+   ``[min, max]``) and settles ranks that fall on an edge value directly,
+   so a value repeated on a third of all rows is counted, never ranked;
+3. only values strictly inside a bracket are ranked, with a window per
+   ``(column, quantile)``; their number is bounded by the sketch's rank
+   error, not by the data.  The two neighbours around the exact position
    ``p * (n - 1)`` are interpolated linearly.
 
 Input is long format: one row per ``(column_name, value)`` with nulls and
-NaN already removed.
+NaN already removed.  The result is a small frame of one row per column
+and quantile.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 200_000
+_BRACKETS = ("column_name string, p double, pos double, k_lo bigint, k_hi bigint, n bigint, "
+             "lo double, hi double")
 
 
 def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -41,79 +47,70 @@ def _bracket_probs(probs: list[float], accuracy: int) -> list[float]:
     return out
 
 
+def _edge_counts(values: DataFrame, brackets: DataFrame) -> dict:
+    j = values.join(F.broadcast(brackets), "column_name")
+    v, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
+    rows = j.groupBy("column_name", "p").agg(
+        F.count_if(v < lo).alias("below"), F.count_if(v == lo).alias("eq_lo"),
+        F.count_if(v == hi).alias("eq_hi"), F.count_if(v > hi).alias("above"),
+    ).collect()
+    return {(r["column_name"], r["p"]): (r["below"], r["eq_lo"], r["eq_hi"], r["above"]) for r in rows}
+
+
 def exact_quantiles(values: DataFrame, probs: list[float], accuracy: int = ACCURACY) -> DataFrame:
     """Exact linear-interpolated quantiles per column: ``(column_name, p, quantile)``."""
     spark = values.sparkSession
     edges = _bracket_probs(probs, accuracy)
-    stats = (
-        values.groupBy("column_name")
-        .agg(
-            F.count("value").alias("n"),
-            F.min("value").alias("lo_all"),
-            F.max("value").alias("hi_all"),
-            F.percentile_approx("value", edges, accuracy).alias("edges"),
-        )
-        .collect()
-    )
-    rows = []
+    stats = values.groupBy("column_name").agg(
+        F.count("value").alias("n"), F.min("value").alias("lo_all"), F.max("value").alias("hi_all"),
+        F.percentile_approx("value", edges, accuracy).alias("edges"),
+    ).collect()
+    brackets, extremes = [], {}
     for s in stats:
         n = s["n"]
+        extremes[s["column_name"]] = (float(s["lo_all"]), float(s["hi_all"]))
         for i, p in enumerate(probs):
             pos = p * (n - 1)
             k_lo = int(pos // 1)
             k_hi = min(k_lo + 1, n - 1) if pos > k_lo else k_lo
-            rows.append((s["column_name"], float(p), float(pos), k_lo, k_hi,
-                         float(s["edges"][2 * i]), float(s["edges"][2 * i + 1]),
-                         float(s["lo_all"]), float(s["hi_all"])))
-    if not rows:
+            brackets.append((s["column_name"], float(p), float(pos), k_lo, k_hi, n,
+                             float(s["edges"][2 * i]), float(s["edges"][2 * i + 1])))
+    if not brackets:
         return spark.createDataFrame([], "column_name string, p double, quantile double")
-    schema = ("column_name string, p double, pos double, k_lo bigint, k_hi bigint, "
-              "lo double, hi double, lo_all double, hi_all double")
-    brackets = spark.createDataFrame(rows, schema)
-
-    def check(b: DataFrame) -> list:
-        j = values.join(F.broadcast(b), "column_name")
-        return (
-            j.groupBy("column_name", "p")
-            .agg(
-                F.count_if(F.col("value") < F.col("lo")).alias("below"),
-                F.count_if(F.col("value").between(F.col("lo"), F.col("hi"))).alias("inside"),
-            )
-            .join(b, ["column_name", "p"])
-            .where((F.col("below") > F.col("k_lo")) | (F.col("below") + F.col("inside") <= F.col("k_hi")))
-            .select("column_name", "p")
-            .collect()
-        )
-
-    bad = {(r["column_name"], r["p"]) for r in check(brackets)}
-    if bad:
-        widened = [
-            r[:5] + ((r[7], r[8]) if (r[0], r[1]) in bad else (r[5], r[6])) + r[7:] for r in rows
-        ]
-        brackets = spark.createDataFrame(widened, schema)
-
-    b = F.broadcast(brackets)
-    below = (
-        values.join(b, "column_name")
-        .groupBy("column_name", "p")
-        .agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
-    )
-    inside = values.join(b, "column_name").where(F.col("value").between(F.col("lo"), F.col("hi")))
-    w = Window.partitionBy("column_name", "p").orderBy("value")
-    ranked = (
-        inside.withColumn("idx", F.row_number().over(w))
-        .join(below, ["column_name", "p"])
-        .withColumn("rank", F.col("below") + F.col("idx") - 1)
-        .where((F.col("rank") == F.col("k_lo")) | (F.col("rank") == F.col("k_hi")))
-    )
-    picked = ranked.groupBy("column_name", "p", "pos", "k_lo").agg(
-        F.max(F.when(F.col("rank") == F.col("k_lo"), F.col("value"))).alias("x_lo"),
-        F.max(F.when(F.col("rank") == F.col("k_hi"), F.col("value"))).alias("x_hi"),
-    )
-    frac = F.col("pos") - F.col("k_lo")
-    return picked.select(
-        "column_name", "p", (F.col("x_lo") + (F.col("x_hi") - F.col("x_lo")) * frac).alias("quantile")
-    )
+
+    def holds(b, c) -> bool:
+        below, _, _, above = c
+        return below <= b[3] and b[5] - above > b[4]
+
+    counts = _edge_counts(values, spark.createDataFrame(brackets, _BRACKETS))
+    if any(not holds(b, counts[(b[0], b[1])]) for b in brackets):
+        brackets = [b if holds(b, counts[(b[0], b[1])]) else b[:6] + extremes[b[0]] for b in brackets]
+        counts = _edge_counts(values, spark.createDataFrame(brackets, _BRACKETS))
+
+    settled, wanted = {}, []
+    for b in brackets:
+        col, p, _, k_lo, k_hi, n, lo, hi = b
+        below, eq_lo, eq_hi, above = counts[(col, p)]
+        for k in {k_lo, k_hi}:
+            if k < below + eq_lo:
+                settled[(col, p, k)] = lo
+            elif k >= n - above - eq_hi:
+                settled[(col, p, k)] = hi
+            else:
+                wanted.append((col, p, k, k - below - eq_lo + 1))
+    if wanted:
+        b = F.broadcast(spark.createDataFrame(brackets, _BRACKETS))
+        inside = values.join(b, "column_name").where((F.col("value") > F.col("lo")) & (F.col("value") < F.col("hi")))
+        w = Window.partitionBy("column_name", "p").orderBy("value")
+        ranked = inside.select("column_name", "p", "value", F.row_number().over(w).alias("idx"))
+        want = F.broadcast(spark.createDataFrame(wanted, "column_name string, p double, k bigint, idx bigint"))
+        for r in ranked.join(want, ["column_name", "p", "idx"]).select("column_name", "p", "k", "value").collect():
+            settled[(r["column_name"], r["p"], r["k"])] = r["value"]
+    out = []
+    for col, p, pos, k_lo, k_hi, _, _, _ in brackets:
+        x_lo, x_hi = settled[(col, p, k_lo)], settled[(col, p, k_hi)]
+        out.append((col, p, x_lo + (x_hi - x_lo) * (pos - k_lo)))
+    return spark.createDataFrame(out, "column_name string, p double, quantile double")
 
 
 def approx_quantiles(values: DataFrame, probs: list[float], accuracy: int = 10_000) -> DataFrame:

@@ -81,3 +81,12 @@ def test_failed_write_publishes_nothing(spark, tmp_root):
         snapshots.commit(spark, tmp_root, {"t": broken})
     assert snapshots.latest_version(spark, tmp_root) == v1
     assert [r.x for r in snapshots.read_table(spark, tmp_root, "t").collect()] == [1]
+
+
+def test_exact_quantiles_with_a_dominant_value(spark):
+    values = [0.0] * 4000 + [float(x) for x in range(1, 2001)] + [7.5] * 3
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
+    probs = [0.1, 0.25, 0.5, 0.6, 0.75, 0.99]
+    got = {r.p: r.quantile for r in exact_quantiles(long_values(df, ["x"]), probs).collect()}
+    for p in probs:
+        assert got[p] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-12)
