@@ -242,3 +242,18 @@ def test_latest_change_wins_whatever_the_order(spark):
     assert got == {1: "new", 2: "f", 3: "fresh"}
     tie = spark.createDataFrame([(1, 5, "a"), (1, 5, "b")], "k long, t long, v string")
     assert latest_per_key(tie, "k", ["t"]).first().v == "b"
+
+
+def test_create_table_coerces_or_reports(spark, tmp_root):
+    from martlet.sources import snapshots
+    from martlet.sources.tables import create_table
+
+    raw = spark.createDataFrame([("1", "a", "b", "a@x", "c", "s", "2024-02-29")],
+                                "customer_id string, first_name string, last_name string, email string, "
+                                "city string, state string, join_date string")
+    version, bad = create_table(spark, raw, CUSTOMERS, tmp_root)
+    row = snapshots.read_table(spark, tmp_root, "customers", version).first()
+    assert bad.count() == 0 and row.join_date == dt.date(2024, 2, 29) and row.is_premium is False
+    broken = raw.withColumn("join_date", F.lit("2024-02-30"))
+    version, bad = create_table(spark, broken, CUSTOMERS, f"{tmp_root}/b")
+    assert version == "" and [r.column_name for r in bad.collect()] == ["join_date"]
