@@ -33,7 +33,6 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martlet.operators.batches import (
     ACCEPTED, REJECTED, UNDECIDED, exclusive_running_sum, holder_bounds, rule_names, settle,
@@ -42,7 +41,7 @@ from martlet.operators.changes import apply_deltas
 from martlet.session import materialize, scratch_path, shared_dir
 from martlet.sources import snapshots
 from martlet.sources.tables import load_table
-from martlet.specs import ORDER_ITEMS, ORDER_STATUSES, PRODUCTS, SHOP_ORDERS
+from martlet.specs import ORDER_STATUSES, SHOP_ORDERS
 
 B = "batch_id"
 
@@ -175,26 +174,35 @@ def decide(
     products: DataFrame,
     customers: DataFrame,
     work_root: str,
+    lines: bool = True,
 ) -> DataFrame:
-    """Verdict per batch: ``batch_id, accepted, orders, lines, units, failed_rules``."""
+    """Verdict per batch: ``batch_id, accepted, orders, lines, units, failed_rules``.
+
+    With ``lines`` false the batches are headers only: ``items``,
+    ``state_items`` and ``products`` are not read and only header rules apply.
+    """
     shared_dir(spark)
     # rule-annotated inputs are read by every round, so they are written once
     o = materialize(order_static_rules(orders, state_orders, customers))
-    i = materialize(line_static_rules(items, orders, state_orders, state_items, products))
-    stock = product_stock(products)
-    dem = demand(items.join(products.select("product_id").distinct(), "product_id", "left_semi"), stock)
-    dem = materialize(dem)
-    static_stock = dem.select(
-        B, F.when(~F.col("_stock_ok") | (F.col("_q") > F.col("_stock")), F.array(F.lit("stock")))
-        .otherwise(F.array().cast("array<string>")).alias("_rules")
-    )
-    static = rule_names(
-        o.select(B, "_rules").unionByName(i.select(B, "_rules")).unionByName(static_stock), B, "_rules"
-    )
-    batches = orders.select(B).unionByName(items.select(B)).distinct()
+    static_parts = o.select(B, "_rules")
     order_holders = o.select(B, "order_id").where(F.col("order_id").isNotNull()).distinct()
-    item_holders = i.select(B, "item_id").where(F.col("item_id").isNotNull()).distinct()
-    refs = i.where(F.col("_ref") == "earlier").select(B, "order_id").distinct()
+    batches = orders.select(B)
+    i = dem = item_holders = refs = None
+    if lines:
+        i = materialize(line_static_rules(items, orders, state_orders, state_items, products))
+        stock = product_stock(products)
+        dem = materialize(demand(items.join(products.select("product_id").distinct(), "product_id", "left_semi"),
+                                 stock))
+        static_stock = dem.select(
+            B, F.when(~F.col("_stock_ok") | (F.col("_q") > F.col("_stock")), F.array(F.lit("stock")))
+            .otherwise(F.array().cast("array<string>")).alias("_rules")
+        )
+        static_parts = static_parts.unionByName(i.select(B, "_rules")).unionByName(static_stock)
+        batches = batches.unionByName(items.select(B))
+        item_holders = i.select(B, "item_id").where(F.col("item_id").isNotNull()).distinct()
+        refs = i.where(F.col("_ref") == "earlier").select(B, "order_id").distinct()
+    static = rule_names(static_parts, B, "_rules")
+    batches = batches.distinct()
 
     status = _resume(spark, work_root)
     if status is None:
@@ -204,19 +212,22 @@ def decide(
         )
         status = _save_round(spark, work_root, status)
 
-    live_demand = dem.join(status.where(F.col("status") != REJECTED), B)
-    tight = materialize(
-        live_demand.where(F.col("_stock_ok"))
-        .groupBy("product_id").agg(F.sum("_q").alias("_total"), F.max("_stock").alias("_s"))
-        .where(F.col("_total") > F.col("_s")).select("product_id")
-    )
-    while status.where(F.col("status") == UNDECIDED).limit(1).count() > 0:
-        checks = (
-            _id_checks(order_holders, "order_id", status)
-            .unionByName(_id_checks(item_holders, "item_id", status))
-            .unionByName(_ref_checks(refs, order_holders, status))
-            .unionByName(_stock_checks(dem.where(F.col("_stock_ok")), status, tight))
+    tight = None
+    if lines:
+        live_demand = dem.join(status.where(F.col("status") != REJECTED), B)
+        tight = materialize(
+            live_demand.where(F.col("_stock_ok"))
+            .groupBy("product_id").agg(F.sum("_q").alias("_total"), F.max("_stock").alias("_s"))
+            .where(F.col("_total") > F.col("_s")).select("product_id")
         )
+    while status.where(F.col("status") == UNDECIDED).limit(1).count() > 0:
+        checks = _id_checks(order_holders, "order_id", status)
+        if lines:
+            checks = (
+                checks.unionByName(_id_checks(item_holders, "item_id", status))
+                .unionByName(_ref_checks(refs, order_holders, status))
+                .unionByName(_stock_checks(dem.where(F.col("_stock_ok")), status, tight))
+            )
         settled = settle(checks)
         undecided = status.where(F.col("status") == UNDECIDED).select(B)
         updated = (
@@ -238,26 +249,27 @@ def _verdicts(o, i, dem, tight, status, static, order_holders, item_holders, ref
             B, F.array(F.lit(name)).alias("_rules")
         )
 
-    first_acc_order = order_holders.join(acc, B).groupBy("order_id").agg(F.min(B).alias("_min_acc"))
-    missing_ref = refs.join(first_acc_order, "order_id", "left").where(
-        F.coalesce(F.col("_min_acc") >= F.col(B), F.lit(True))
-    ).select(B, F.array(F.lit("order_ref")).alias("_rules"))
-    stock_rows = (
-        dem.where(F.col("_stock_ok")).join(tight, "product_id", "inner").join(status, B)
-        .withColumn("_q_acc", F.when(F.col("status") == ACCEPTED, F.col("_q")).otherwise(0))
-    )
-    short = exclusive_running_sum(stock_rows, "product_id", B, ["_q_acc"]).where(
-        F.col("_stock") - F.col("_q_acc_before") - F.col("_q") < 0
-    ).select(B, F.array(F.lit("stock")).alias("_rules"))
-    dependent = rule_names(
-        taken(order_holders, "order_id", "order_id")
-        .unionByName(taken(item_holders, "item_id", "item_id"))
-        .unionByName(missing_ref)
-        .unionByName(short),
-        B, "_rules",
-    ).withColumnRenamed("failed_rules", "_dep")
+    broken = taken(order_holders, "order_id", "order_id")
+    if i is not None:
+        first_acc_order = order_holders.join(acc, B).groupBy("order_id").agg(F.min(B).alias("_min_acc"))
+        missing_ref = refs.join(first_acc_order, "order_id", "left").where(
+            F.coalesce(F.col("_min_acc") >= F.col(B), F.lit(True))
+        ).select(B, F.array(F.lit("order_ref")).alias("_rules"))
+        stock_rows = (
+            dem.where(F.col("_stock_ok")).join(tight, "product_id", "inner").join(status, B)
+            .withColumn("_q_acc", F.when(F.col("status") == ACCEPTED, F.col("_q")).otherwise(0))
+        )
+        short = exclusive_running_sum(stock_rows, "product_id", B, ["_q_acc"]).where(
+            F.col("_stock") - F.col("_q_acc_before") - F.col("_q") < 0
+        ).select(B, F.array(F.lit("stock")).alias("_rules"))
+        broken = (broken.unionByName(taken(item_holders, "item_id", "item_id"))
+                  .unionByName(missing_ref).unionByName(short))
+    dependent = rule_names(broken, B, "_rules").withColumnRenamed("failed_rules", "_dep")
     counts_o = o.groupBy(B).agg(F.count(F.lit(1)).alias("orders"))
-    counts_i = i.groupBy(B).agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
+    if i is not None:
+        counts_i = i.groupBy(B).agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
+    else:
+        counts_i = batches.select(B, F.lit(0).alias("lines"), F.lit(0).alias("units"))
     empty = F.array().cast("array<string>")
     rules = F.array_sort(F.array_distinct(F.concat(
         F.coalesce(F.col("failed_rules"), empty), F.coalesce(F.col("_dep"), empty)
@@ -378,9 +390,7 @@ def insert_order_batches(
     earlier accepted batch, not repeated in the batch), a known customer, a
     date, an allowed status and a non-negative total.
     """
-    no_lines = spark.createDataFrame([], ORDER_ITEMS.schema.add("batch_id", T.LongType()))
-    no_products = spark.createDataFrame([], PRODUCTS.schema)
-    decided = decide(spark, orders, no_lines, state_orders, no_lines.drop(B), no_products, customers, work_root)
+    decided = decide(spark, orders, None, state_orders, None, None, customers, work_root, lines=False)
     verdicts = materialize(decided.select(B, "accepted", "orders", "failed_rules"))
     version = _publish_name(spark, work_root)
     if not snapshots.is_committed(spark, target_root, version):
