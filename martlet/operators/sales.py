@@ -373,3 +373,26 @@ def order_total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     matches_gross = F.coalesce(F.col("total_amount") == F.col("gross_total"), F.lit(False))
     matches_net = F.coalesce(F.col("total_amount") == F.col("net_total"), F.lit(False))
     return j.where(~matches_gross & ~matches_net).select("order_id", "total_amount", "gross_total", "net_total")
+
+
+def repeat_customer_rate(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per month of joining: customers, those with two or more delivered orders, and their share.
+
+    Each distinct customer id counts once, in the month of its earliest
+    known join date (ids without one form a null month).  Delivered orders
+    are counted per id before the join, so a customer with many orders is
+    one row on the join.
+    """
+    ids = customers.groupBy("customer_id").agg(F.min("join_date").alias("_joined"))
+    delivered = (
+        orders.where(F.col("status") == F.lit(DELIVERED))
+        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per = ids.join(delivered, "customer_id", "left").select(
+        month_start(F.col("_joined")).alias("join_month"),
+        (F.coalesce(F.col("_n"), F.lit(0)) >= 2).alias("_repeat"),
+    )
+    return per.groupBy("join_month").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_repeat")).alias("repeat_customers")
+    ).select("join_month", "customers", "repeat_customers",
+             (F.col("repeat_customers") / F.col("customers")).cast("double").alias("repeat_share"))

@@ -421,3 +421,21 @@ WHERE NOT coalesce(t.total_amount = l.gross_total, false) AND NOT coalesce(t.tot
 def order_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose stored total matches neither the gross nor the net sum of their lines."""
     return sales.order_total_mismatches(_t(spark, root, "shop_orders"), _t(spark, root, "order_items"))
+
+
+REPEAT_CUSTOMER_RATE_SQL = """
+WITH ids AS (SELECT customer_id, min(join_date) AS joined FROM customers GROUP BY customer_id),
+d AS (SELECT customer_id, count(*) AS n FROM shop_orders WHERE status = 'Delivered' GROUP BY customer_id),
+per AS (
+    SELECT CAST(date_trunc('month', ids.joined) AS DATE) AS join_month, coalesce(d.n, 0) >= 2 AS rep
+    FROM ids LEFT JOIN d ON ids.customer_id = d.customer_id
+)
+SELECT join_month, count(*) AS customers, count(*) FILTER (WHERE rep) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE rep) AS DOUBLE) / count(*) AS repeat_share
+FROM per GROUP BY join_month
+"""
+
+
+def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers with two or more delivered orders, per month of joining."""
+    return sales.repeat_customer_rate(_t(spark, root, "customers"), _t(spark, root, "shop_orders"))

@@ -27,7 +27,7 @@ CASES = (
         "customer_orders_left", "orders_with_optional_customer", "customer_orders_full",
         "unmatched_customers_and_orders", "order_lines_detail", "customer_sales_summary", "category_sales",
         "delivered_revenue_by_state", "monthly_revenue", "price_tier_sales", "top_customers_by_revenue",
-        "premium_order_share", "order_total_mismatches",
+        "premium_order_share", "order_total_mismatches", "repeat_customer_rate",
     ])
     + _pairs(C, [
         "profile_shape", "profile_info", "profile_describe", "profile_null_counts", "profile_duplicate_count",
