@@ -257,3 +257,14 @@ def test_create_table_coerces_or_reports(spark, tmp_root):
     broken = raw.withColumn("join_date", F.lit("2024-02-30"))
     version, bad = create_table(spark, broken, CUSTOMERS, f"{tmp_root}/b")
     assert version == "" and [r.column_name for r in bad.collect()] == ["join_date"]
+
+
+def test_deduplication_is_idempotent_and_keeps_every_distinct_row(spark):
+    df = catalog_rows(spark, [{"product_id": 1, "rating": NAN}, {"product_id": 1, "rating": NAN},
+                              {"product_id": 1, "rating": None}, {"product_id": 2, "title": "a"},
+                              {"product_id": 2, "title": "A"}, {"product_id": 2, "title": "a "}])
+    once = cleaning.drop_duplicates(df)
+    assert once.count() == 5
+    assert sorted(map(repr, cleaning.drop_duplicates(once).collect())) == sorted(map(repr, once.collect()))
+    cleaned = cleaning.clean_catalog(df)
+    assert cleaning.clean_catalog(cleaned.drop("quantity", "total_amount")).count() == cleaned.count()

@@ -38,3 +38,35 @@ def test_checked_order_insert_matches_sequential(spark, which, request):
     got_rows = sorted((r.batch_id, r.accepted, r.orders, list(r.failed_rules)) for r in got.collect())
     expected = sequential.insert_orders(_pd(root, "incoming_orders"), _pd(root, "shop_orders"), _pd(root, "customers"))
     assert got_rows == sorted(expected)
+
+
+def test_stock_removed_equals_units_placed(spark, sf001, tmp_root):
+    from pyspark.sql import functions as F
+
+    from martlet.sources import snapshots
+
+    t = {n: load_table(spark, sf001, n) for n in (
+        "incoming_orders", "incoming_order_items", "shop_orders", "order_items", "products", "customers")}
+    run = order_batches.place_order_batches(
+        spark, t["incoming_orders"], t["incoming_order_items"], t["shop_orders"], t["order_items"],
+        t["products"], t["customers"], f"{tmp_root}/tables", f"{tmp_root}/work",
+        base={"shop_orders": [os.path.join(sf001, "shop_orders.parquet")],
+              "order_items": [os.path.join(sf001, "order_items.parquet")]},
+    )
+    after = snapshots.read_table(spark, f"{tmp_root}/tables", "products")
+    known = t["products"].select("product_id").distinct()
+    accepted = run.verdicts.where("accepted").select("batch_id")
+    placed = (t["incoming_order_items"].join(accepted, "batch_id", "left_semi")
+              .join(known, "product_id", "left_semi"))
+    # every stored row of a product loses the product's placed quantity
+    rows_per_product = t["products"].groupBy("product_id").count()
+    expected = placed.groupBy("product_id").agg(F.sum("quantity").alias("q")).join(rows_per_product, "product_id")
+    want = expected.agg(F.sum(F.col("q") * F.col("count"))).first()[0]
+    before_total = t["products"].agg(F.sum("stock_qty")).first()[0]
+    after_total = after.agg(F.sum("stock_qty")).first()[0]
+    assert before_total - after_total == want
+    assert after.where(F.col("stock_qty") < 0).join(
+        t["products"].where(F.col("stock_qty") >= 0).select("product_id"), "product_id", "left_semi").count() == 0
+    orders_after = snapshots.read_table(spark, f"{tmp_root}/tables", "shop_orders").count()
+    added = t["incoming_orders"].join(accepted, "batch_id", "left_semi").count()
+    assert orders_after == t["shop_orders"].count() + added
