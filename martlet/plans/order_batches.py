@@ -373,6 +373,40 @@ def place_order_batches_report(spark: SparkSession, root: str) -> DataFrame:
     return run.verdicts
 
 
+def stock_after_placement(products: DataFrame, items: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per products row: its stock before placement, the quantity accepted batches took, and the stock after.
+
+    The accepted quantity is summed per product before the join, so a
+    product's many lines never multiply its rows; a product no accepted line
+    names keeps its stock, and a null stock stays null, as in the published
+    products table.
+    """
+    ok = verdicts.where("accepted").select(B)
+    taken = (
+        items.join(ok, B, "left_semi")
+        .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("placed_quantity"))
+    )
+    dtype = products.schema["stock_qty"].dataType
+    placed = F.coalesce(F.col("placed_quantity"), F.lit(0))
+    return products.join(taken, "product_id", "left").select(
+        "product_id",
+        F.col("stock_qty").alias("stock_before"),
+        placed.cast("bigint").alias("placed_quantity"),
+        (F.col("stock_qty") - placed).cast(dtype).alias("stock_after"),
+    )
+
+
+def stock_after_placement_report(spark: SparkSession, root: str) -> DataFrame:
+    """Place the incoming batches of ``root``; return each product's stock before and after."""
+    t = {n: load_table(spark, root, n) for n in (
+        "incoming_orders", "incoming_order_items", "shop_orders", "order_items", "products", "customers")}
+    run = place_order_batches(
+        spark, t["incoming_orders"], t["incoming_order_items"], t["shop_orders"], t["order_items"],
+        t["products"], t["customers"], scratch_path(spark, "stock_placed"), scratch_path(spark, "stock_placing"),
+        base={"shop_orders": [f"{root.rstrip('/')}/shop_orders.parquet"],
+              "order_items": [f"{root.rstrip('/')}/order_items.parquet"]},
+    )
+    return stock_after_placement(t["products"], t["incoming_order_items"], run.verdicts)
 
 
 def insert_order_batches(

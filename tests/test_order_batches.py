@@ -70,3 +70,32 @@ def test_stock_removed_equals_units_placed(spark, sf001, tmp_root):
     orders_after = snapshots.read_table(spark, f"{tmp_root}/tables", "shop_orders").count()
     added = t["incoming_orders"].join(accepted, "batch_id", "left_semi").count()
     assert orders_after == t["shop_orders"].count() + added
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stock_after_placement_matches_sequential(spark, which, request):
+    root = request.getfixturevalue(which)
+    got = order_batches.stock_after_placement_report(spark, root)
+    assert got.columns == ["product_id", "stock_before", "placed_quantity", "stock_after"]
+    products, lines = _pd(root, "products"), _pd(root, "incoming_order_items")
+    verdicts = sequential.place_orders(
+        _pd(root, "incoming_orders"), lines, _pd(root, "shop_orders"),
+        _pd(root, "order_items"), products, _pd(root, "customers"),
+    )
+    accepted = {b for b, ok, *_ in verdicts if ok}
+    taken: dict = {}
+    for r in lines.itertuples(index=False):
+        if r.batch_id in accepted and not sequential._null(r.product_id):
+            taken[r.product_id] = taken.get(r.product_id, 0) + int(r.quantity)
+
+    def _num(v):
+        return None if sequential._null(v) else int(v)
+
+    expected = []
+    for r in products.itertuples(index=False):
+        q = taken.get(r.product_id, 0) if not sequential._null(r.product_id) else 0
+        before = _num(r.stock_qty)
+        expected.append((_num(r.product_id), before, q, None if before is None else before - q))
+    got_rows = [(r.product_id, r.stock_before, r.placed_quantity, r.stock_after) for r in got.collect()]
+    key = lambda t: tuple((x is None, x or 0) for x in t)  # nulls sort last
+    assert sorted(got_rows, key=key) == sorted(expected, key=key)
