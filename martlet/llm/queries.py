@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.batches import tokenizer_path
+from martlet.llm.packing import pack_documents
+from martlet.llm.quality import likeness_model, quality_of
 from martlet.llm.sharding import assign_shards
 from martlet.llm.token_counts import count_tokens
 from martlet.llm.token_files import read_token_files, write_token_files
@@ -42,3 +44,17 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("key").alias("law"))
     return assign_shards(rows, 8).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts, repeats and the verdict of the quality rules for every document."""
+    docs = load_table(spark, root, "documents")
+    model = likeness_model(docs, load_table(spark, root, "labels").where("quality = 1"))
+    found = docs.select("doc_id", quality_of(docs["text"], model).alias("found"))
+    return found.select("doc_id", *[f"found.{c}" for c in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")])
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, each ended by id 1."""
+    return pack_documents(load_table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"), 4096, end_id=1)
