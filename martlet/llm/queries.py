@@ -9,6 +9,7 @@ from martlet.llm.batches import tokenizer_path
 from martlet.llm.packing import pack_documents
 from martlet.llm.quality import likeness_model, quality_of
 from martlet.llm.sharding import assign_shards
+from martlet.llm.simhash import near_duplicate_groups
 from martlet.llm.token_counts import count_tokens
 from martlet.llm.token_files import read_token_files, write_token_files
 from martlet.llm.toxicity import THRESHOLD, toxicity_score, train_toxicity
@@ -58,3 +59,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, each ended by id 1."""
     return pack_documents(load_table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"), 4096, end_id=1)
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and group of near-duplicates of every document."""
+    return near_duplicate_groups(load_table(spark, root, "documents"))
