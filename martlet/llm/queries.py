@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martlet.llm.batches import tokenizer_path
 from martlet.llm.packing import pack_documents
 from martlet.llm.quality import likeness_model, quality_of
+from martlet.llm.sentence_pieces import decode_pieces, encode_pieces
 from martlet.llm.sharding import assign_shards
 from martlet.llm.simhash import near_duplicate_groups
 from martlet.llm.token_counts import count_tokens
@@ -64,3 +65,11 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and group of near-duplicates of every document."""
     return near_duplicate_groups(load_table(spark, root, "documents"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """All documents encoded into SentencePiece ids and decoded again: ids, their checksum and that of the text read back."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    back = decode_pieces(encode_pieces(load_table(spark, root, "documents"), model), model)
+    return back.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.crc32(F.array_join("ids", " ")).alias("ids_crc32"),
+                       F.char_length("text").cast("bigint").alias("n_chars"), F.crc32("text").alias("text_crc32"))
