@@ -13,7 +13,8 @@ from martlet.llm.sharding import assign_shards
 from martlet.llm.simhash import near_duplicate_groups
 from martlet.llm.token_counts import count_tokens
 from martlet.llm.token_files import read_token_files, write_token_files
-from martlet.llm.toxicity import THRESHOLD, toxicity_score, train_toxicity
+from martlet.llm.toxicity import THRESHOLD, labelled_rows, toxicity_scores, train_toxicity
+from martlet.llm.vector_search import top_vectors, whole_numbers
 from martlet.session import scratch_path
 from martlet.sources.tables import load_table
 
@@ -34,10 +35,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from two thirds of the labelled ones; the rest are held out."""
     docs = load_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = load_table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
-    model = train_toxicity(docs.join(labels, "doc_id"))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(docs["text"], model).alias("score"))
-    return scored.select("*", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    model = train_toxicity(labelled_rows(docs, load_table(spark, root, "labels").where(~held_out), "toxic"))
+    return toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +73,9 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     back = decode_pieces(encode_pieces(load_table(spark, root, "documents"), model), model)
     return back.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.crc32(F.array_join("ids", " ")).alias("ids_crc32"),
                        F.char_length("text").cast("bigint").alias("n_chars"), F.crc32("text").alias("text_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """For every fiftieth embedding, the five others of highest inner product."""
+    table = load_table(spark, root, "embeddings").select("vec_id", whole_numbers(F.col("embedding")).alias("values"))
+    return top_vectors(table, F.col("vec_id") % 50 == 0, k=5)

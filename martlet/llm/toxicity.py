@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.batches import PerString, text_slices
@@ -95,7 +95,17 @@ def _logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, float, f
     return tuple(weights.tolist())
 
 
-def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``text`` and ``label`` of at most ``SAMPLE`` labelled documents, those whose keys have the smallest hashes.
+
+    The bound lets Spark send the labels to the texts instead of moving every text.
+    """
+    few = labels.select(F.col(key).alias("_key"), F.col(label).alias("label")).dropna().orderBy(F.xxhash64("_key"), "_key", "label").limit(SAMPLE)
+    texts = docs.select(docs[key].alias("_key"), docs[text].alias("text"))
+    return texts.join(F.broadcast(few), "_key").select("text", "label")
+
+
+def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "label") -> ToxicityModel:
     """Fit the dictionaries and the curve to rows that have a text and a label, 1 for toxic.
 
     The ``SAMPLE`` rows whose texts have the smallest hashes are used, so the choice is the same in
@@ -136,22 +146,31 @@ def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     return ToxicityModel(base, extra, _logistic(seen[["top", "mean"]].to_numpy(), seen["label"].to_numpy()))
 
 
-def toxicity_score(text: Column, model: ToxicityModel) -> Column:
-    """The toxicity of a text from 0 to 1; null and empty texts have the score of a text without gains."""
-    shared: list[GainMeter] = []
+def _scored(model: ToxicityModel, text: str):
+    """Yields batches in slices with the scores of their texts; the first call in a task builds the dictionaries."""
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        meter = GainMeter(model.ordinary, model.toxic)
+        for batch in batches:
+            for part, whole in text_slices(batch, text, keep=True):
+                yield whole, _score(meter.features(part.column(text)), model.weights)
+
+    return scored
 
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if not shared:
-            shared.append(GainMeter(model.ordinary, model.toxic))
-        for texts in batches:
-            parts = text_slices(pa.RecordBatch.from_arrays([texts], ["text"]))
-            scores = [_score(shared[0].features(p.column("text")), model.weights) for p in parts]
-            yield pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
-    return score(text)
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row: its key and ``score`` from 0 to 1.  Null and empty texts score like a text without gains."""
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, score in _scored(model, "_text")(batches):
+            yield pa.RecordBatch.from_arrays([rows.column("_key"), pa.array(score)], [key, "score"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(docs[key].alias("_key"), docs[text].alias("_text")).mapInArrow(scores, f"`{key}` {kind}, score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose text scores below ``threshold``, with all their columns as they are."""
-    return docs.where(toxicity_score(docs[text], model) < threshold)
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, score in _scored(model, text)(batches):
+            yield rows.filter(pa.array(score < threshold))
+
+    return docs.mapInArrow(kept, docs.schema)
