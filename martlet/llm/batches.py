@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
-KEPT_STRINGS = 2_000_000
+SLICE_BYTES = 4 << 20
+KEPT_STRINGS = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm.batches import text_slices
 from martlet.llm.piece_scan import SPACE, PieceWalker, best_path
+from martlet.llm.word_ids import piece_encoder
 from martlet.session import materialize
 
 CHUNK = 32_768
@@ -119,11 +120,12 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     through, null and repeated ones included; other columns are not read; an empty table stays empty.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walker = piece_walker(model)
+        encoder = piece_encoder(model)
         for batch in batches:
             for part in text_slices(batch, "_text"):
-                ids = walker.model.encode(part.column("_text").to_pylist(), num_threads=1)
-                yield pa.RecordBatch.from_arrays([part.column("_key"), _list_column(ids)], ["_key", "ids"])
+                ids, ends = encoder.encode(part.column("_text"))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column("_key"), lists], ["_key", "ids"])
 
     rows = docs.select(docs[key].alias("_key"), F.coalesce(docs[text], F.lit("")).alias("_text"))
     is_long = F.char_length("_text") > chunk
