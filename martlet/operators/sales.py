@@ -133,7 +133,7 @@ def customer_orders_left(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return (
         customer_orders(customers, orders, "left")
         .select("customer_id", "first_name", "last_name", "order_id", "order_date", "status")
-        .orderBy(F.col("customer_id").asc_nulls_last())
+        .orderBy(F.col("customer_id").asc_nulls_last(), "order_id")
     )
 
 

@@ -71,4 +71,4 @@ def run_clean_catalog(spark: SparkSession, source: str, target_root: str, seed:
 def read_cleaned(spark: SparkSession, target_root: str, version: str | None = None) -> DataFrame:
     """The cleaned rows of a version (default: the latest) read back from its CSV folder."""
     version = version or snapshots.latest_version(spark, target_root)
-    return read_csv_exact(spark, snapshots.table_path(target_root, version, "cleaned"), CLEANED_SCHEMA)
+    return read_csv_exact(spark, snapshots.table_paths(spark, target_root, version, "cleaned")[0], CLEANED_SCHEMA)

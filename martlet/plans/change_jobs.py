@@ -8,9 +8,11 @@ folder, and returns the changed table read back from what was written.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlet.operators import changes
 from martlet.operators.cleaning import drop_duplicates
@@ -200,25 +202,33 @@ def apply_product_updates(spark: SparkSession, root: str) -> DataFrame:
 PARTITIONED_ORDER_LAYOUT_SQL = "SELECT * FROM shop_orders"
 
 
+ORDERS_PER_FILE = 2_000_000
+EMPTY_STATUS = "_empty_status"
+
+
 def write_order_layout(spark: SparkSession, orders: DataFrame, target_root: str, files: int | None = None) -> str:
     """Publish ``orders`` partitioned by status and sorted by order date within each file.
 
-    Rows are range-partitioned on ``(status, order_date)`` first, so a large
-    status is split over many tasks and each file covers a narrow date range;
+    Rows are range-partitioned on ``(status, order_date, order_id)`` first, so a large
+    status or a busy day is split over many tasks and each file covers a narrow date range;
+    the number of ranges follows the number of rows.  An empty status would be stored like a
+    null one, so such rows carry a flag that tells them apart when they are read.
     Parquet min/max statistics then let date filters skip files and row
     groups, and status filters prune whole folders.
     """
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = orders.repartitionByRange(n, "status", "order_date")
+    n = files or max(1, math.ceil(orders.count() / ORDERS_PER_FILE))
+    laid = orders.withColumn(EMPTY_STATUS, F.col("status") == "").repartitionByRange(n, "status", "order_date", "order_id")
     writer = snapshots.parquet_writer(laid, partition_by=["status"], sort_within=["status", "order_date"])
     return snapshots.commit(spark, target_root, {"shop_orders": writer})
 
 
 def read_order_layout(spark: SparkSession, target_root: str, version: str | None = None) -> DataFrame:
     """The laid-out orders with the original column order and types."""
-    schema = SHOP_ORDERS.schema
+    schema = T.StructType([*SHOP_ORDERS.schema.fields, T.StructField(EMPTY_STATUS, T.BooleanType())])
     df = snapshots.read_table(spark, target_root, "shop_orders", version, schema=schema)
-    return df.select(*SHOP_ORDERS.names)
+    empty = F.coalesce(F.col(EMPTY_STATUS), F.lit(False))
+    flagged = df.where(F.col("status").isNull() & empty).withColumn("status", F.lit(""))
+    return df.where(~empty).select(*SHOP_ORDERS.names).unionByName(flagged.select(*SHOP_ORDERS.names))
 
 
 def partitioned_order_layout(spark: SparkSession, root: str) -> DataFrame:

@@ -180,7 +180,7 @@ def _resume(spark: SparkSession, work_root: str) -> DataFrame | None:
 
 def _save(spark: SparkSession, work_root: str, status: DataFrame) -> DataFrame:
     version = snapshots.commit(spark, work_root, {"status": status.repartition(B)}, carry=False)
-    return spark.read.parquet(snapshots.table_path(work_root, version, "status"))
+    return spark.read.parquet(*snapshots.table_paths(spark, work_root, version, "status"))
 
 
 def checked_customer_batches_report(spark: SparkSession, root: str) -> DataFrame:

@@ -82,7 +82,7 @@ def loaded(evaluated: DataFrame) -> DataFrame:
 def summary(name: str, evaluated: DataFrame) -> DataFrame:
     ok = F.size("_rules") == 0
     return evaluated.agg(
-        F.sum("_copies").cast("bigint").alias("rows_read"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
         F.count_if(ok).cast("bigint").alias("rows_loaded"),
         F.coalesce(F.sum(F.when(ok, F.col("_copies") - 1)), F.lit(0)).cast("bigint").alias("repeats_dropped"),
         F.coalesce(F.sum(F.when(~ok, F.col("_copies"))), F.lit(0)).cast("bigint").alias("rows_quarantined"),

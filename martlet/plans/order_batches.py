@@ -56,9 +56,14 @@ def _flags(pairs: list[tuple[str, object]]):
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in pairs]))
 
 
-def _marked(df: DataFrame, key: str, other: DataFrame, other_key: str, marker: str) -> DataFrame:
-    """``df`` with boolean ``marker``: whether ``key`` matches a distinct ``other_key``."""
-    keys = other.select(F.col(other_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+def _marked(df: DataFrame, key: str, other: DataFrame, marker: str, batch: DataFrame) -> DataFrame:
+    """``df`` with boolean ``marker``: whether ``key`` is among the keys of ``other``.
+
+    ``other`` is first reduced to the keys of ``batch``, the incoming rows behind ``df``: those are few
+    enough to send around, so a large stored table is filtered where it lies instead of being shuffled.
+    """
+    wanted = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = other.select(key).join(wanted, key, "left_semi").distinct()
     return df.join(keys.withColumn(marker, F.lit(True)), key, "left").withColumn(
         marker, F.coalesce(F.col(marker), F.lit(False))
     )
@@ -68,8 +73,8 @@ def order_static_rules(orders: DataFrame, state_orders: DataFrame, customers: Da
     """Incoming order rows with ``_rules``: rules decided by the starting tables alone."""
     per = orders.groupBy(B, "order_id").agg(F.count(F.lit(1)).alias("_same_id"))
     o = orders.join(per, [B, "order_id"], "left")
-    o = _marked(o, "order_id", state_orders, "order_id", "_in_state")
-    o = _marked(o, "customer_id", customers, "customer_id", "_known_customer")
+    o = _marked(o, "order_id", state_orders, "_in_state", orders)
+    o = _marked(o, "customer_id", customers, "_known_customer", orders)
     return o.withColumn("_rules", _flags([
         ("order_id", F.col("order_id").isNull() | F.col("_in_state") | (F.col("_same_id") > 1)),
         ("customer_ref", ~F.col("_known_customer")),
@@ -88,9 +93,9 @@ def line_static_rules(items: DataFrame, orders: DataFrame, state_orders: DataFra
     """
     per = items.groupBy(B, "item_id").agg(F.count(F.lit(1)).alias("_same_id"))
     i = items.join(per, [B, "item_id"], "left")
-    i = _marked(i, "item_id", state_items, "item_id", "_in_state")
-    i = _marked(i, "product_id", products, "product_id", "_known_product")
-    i = _marked(i, "order_id", state_orders, "order_id", "_order_in_state")
+    i = _marked(i, "item_id", state_items, "_in_state", items)
+    i = _marked(i, "product_id", products, "_known_product", items)
+    i = _marked(i, "order_id", state_orders, "_order_in_state", items)
     own = orders.select(B, "order_id").distinct().withColumn("_own", F.lit(True))
     i = i.join(own, [B, "order_id"], "left")
     first = orders.groupBy("order_id").agg(F.min(B).alias("_first_holder"))
@@ -214,10 +219,10 @@ def decide(
 
     tight = None
     if lines:
-        live_demand = dem.join(status.where(F.col("status") != REJECTED), B)
+        # All batches together want no more than the stock of any other product, so none can run short of it.
         tight = materialize(
-            live_demand.where(F.col("_stock_ok"))
-            .groupBy("product_id").agg(F.sum("_q").alias("_total"), F.max("_stock").alias("_s"))
+            dem.where(F.col("_stock_ok"))
+            .groupBy("product_id").agg(F.sum(F.greatest("_q", F.lit(0))).alias("_total"), F.max("_stock").alias("_s"))
             .where(F.col("_total") > F.col("_s")).select("product_id")
         )
     while status.where(F.col("status") == UNDECIDED).limit(1).count() > 0:
@@ -297,7 +302,7 @@ def _resume(spark: SparkSession, work_root: str) -> DataFrame | None:
 
 def _save_round(spark: SparkSession, work_root: str, status: DataFrame) -> DataFrame:
     version = snapshots.commit(spark, work_root, {"status": status.repartition(B)}, carry=False)
-    return spark.read.parquet(snapshots.table_path(work_root, version, "status"))
+    return spark.read.parquet(*snapshots.table_paths(spark, work_root, version, "status"))
 
 
 def place_order_batches(
@@ -352,12 +357,16 @@ def _add_rows(spark, target_root, name, start, rows, base, tables, appends) -> N
 def _publish_name(spark: SparkSession, work_root: str) -> str:
     """The version name this run publishes under, recorded once in ``work_root``."""
     path = f"{work_root.rstrip('/')}/_publish"
-    try:
-        return spark.read.text(path).first()[0]
-    except Exception:
+
+    def recorded() -> str | None:
+        names = snapshots.if_exists(lambda: spark.read.text(f"{path}/*").agg(F.min("value")).first())
+        return names[0] if names else None
+
+    if not recorded():
+        # A folder of its own for each attempt: one that stopped half-way leaves nothing in the way.
         name = snapshots.new_version()
-        spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
-        return spark.read.text(path).first()[0]
+        spark.createDataFrame([(name,)], "value string").coalesce(1).write.text(f"{path}/{name}")
+    return recorded()
 
 
 def place_order_batches_report(spark: SparkSession, root: str) -> DataFrame:

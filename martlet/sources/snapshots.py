@@ -4,15 +4,16 @@ Parquet folders cannot be updated in place and an overwrite deletes the old
 files before the new ones exist.  A snapshot root instead holds one folder
 per version::
 
-    root/<version>/<table>/...      data written by that version
-    root/<version>/_committed/      marker listing every table's data folders
+    root/<version>/<attempt>/<table>/...    data written by that version
+    root/<version>/_committed/<attempt>/    marker listing every table's data folders
 
 A table of a version is the union of the data folders its marker lists.
 Replacing a table lists only its new folder; appending lists the previous
 folders plus the new one, so an append writes just the new rows.  A version
 becomes visible only once its marker exists, so a job that changes several
 tables publishes them together or not at all, and a failed run leaves the
-previous version current.  Nothing here deletes data.
+previous version current.  Each attempt at a version has folders of its own, so one
+that stopped half-way never blocks the next.  Nothing here deletes data.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +86,8 @@ def commit(
     Returns the new version's name.
     """
     version = version or new_version()
-    folder = f"{root.rstrip('/')}/{version}"
+    attempt = uuid.uuid4().hex[:12]
+    folder = f"{root.rstrip('/')}/{version}/{attempt}"
     parts = dict(manifest(spark, root)) if carry else {}
     for name, w in (tables or {}).items():
         _as_writer(w)(f"{folder}/{name}")
@@ -96,16 +99,24 @@ def commit(
     for name, paths in (base or {}).items():
         parts.setdefault(name, list(paths))
     marker = spark.createDataFrame([(version, json.dumps(parts, sort_keys=True))], _MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MARKER}")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/{version}/{MARKER}/{attempt}")
     return version
 
 
-def _markers(spark: SparkSession, root: str) -> dict[str, dict[str, list[str]]]:
+def if_exists(read: Callable[[], Any]) -> Any:
+    """What ``read`` returns, or None if the path it reads does not exist; other errors are raised."""
     try:
-        rows = spark.read.schema(_MARKER_SCHEMA).json(f"{root.rstrip('/')}/*/{MARKER}").collect()
-    except AnalysisException:
-        return {}
-    return {r["version"]: json.loads(r["tables"]) for r in rows}
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _markers(spark: SparkSession, root: str) -> dict[str, dict[str, list[str]]]:
+    markers = if_exists(lambda: spark.read.schema(_MARKER_SCHEMA).json(f"{root.rstrip('/')}/*/{MARKER}/*").collect())
+    # Should two attempts have finished, every reader takes the same one.
+    return {r["version"]: json.loads(r["tables"]) for r in sorted(markers or [], reverse=True)}
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
@@ -122,9 +133,9 @@ def is_committed(spark: SparkSession, root: str, version: str) -> bool:
     return version in _markers(spark, root)
 
 
-def table_path(root: str, version: str, name: str) -> str:
-    """The folder a version wrote for table ``name``."""
-    return f"{root.rstrip('/')}/{version}/{name}"
+def table_paths(spark: SparkSession, root: str, version: str, name: str) -> list[str]:
+    """The data folders of table ``name`` in a version."""
+    return manifest(spark, root, version)[name]
 
 
 def read_table(

@@ -51,10 +51,11 @@ def _decide_complete(spark: SparkSession, state_root: str, customers: DataFrame,
 
     h, li = pending(headers), pending(lines)
     if not final:
-        bound = min(
-            headers.agg(F.max(B)).first()[0] if headers is not None else -1,
-            lines.agg(F.max(B)).first()[0] if lines is not None else -1,
-        )
+        # Until something has arrived on both streams, nothing is complete.
+        last = [arrivals.agg(F.max(B)).first()[0] for arrivals in (headers, lines)]
+        if None in last:
+            return {}
+        bound = min(last)
         h, li = h.where(F.col(B) < bound), li.where(F.col(B) < bound)
     if h.limit(1).count() == 0 and li.limit(1).count() == 0:
         return {}
