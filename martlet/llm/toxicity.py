@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from martlet.llm.batches import PerString, text_slices
 
 SAMPLE = 20_000
+SPREAD = 64
 ORDINARY_WORDS = 3_000
 TOXIC_WORDS = 1_000
 LEAST_EVIDENCE = 8.0
@@ -113,7 +114,7 @@ def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "label"
     model scores every text as 0.
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[label].cast("int").alias("label")).dropna()
-    sample = rows.orderBy(F.xxhash64("text"), "label").limit(SAMPLE).repartition(F.xxhash64("text")).persist()
+    sample = rows.orderBy(F.xxhash64("text"), "label").limit(SAMPLE).repartition(SPREAD).persist()
     sizes = dict(sample.groupBy("label").count().collect())
     toxic, ordinary = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not ordinary:
