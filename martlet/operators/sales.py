@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -283,6 +283,51 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def _net_x100() -> Column:
+    """A line's exact ``quantity * unit_price * (100 - discount_pct)``; a missing discount is 0."""
+    discount = F.coalesce(F.col("discount_pct"), F.lit(Decimal("0.00")))
+    return F.col("quantity") * F.col("unit_price") * (F.lit(Decimal("100")) - discount)
+
+
+def _money_from_x100(value: Column) -> Column:
+    return round_money(value * F.lit(Decimal("0.01"))).cast(T.DecimalType(24, 2))
+
+
+def net_amount() -> Column:
+    """What an order line comes to after its discount, rounded once; null without quantity or price."""
+    return _money_from_x100(_net_x100())
+
+
+def product_sales_ranking(products: DataFrame, items: DataFrame) -> DataFrame:
+    """Units and net revenue of each product and category, with the rank by revenue in the category.
+
+    Lines are summed per product before the join, so the ranking only sees the product list.
+    """
+    sold = items.groupBy("product_id").agg(F.sum("quantity").alias("_units"), F.sum(_net_x100()).alias("_net"))
+    listed = products.select("product_id", "category").distinct().join(sold, "product_id", "left")
+    totals = listed.select("category", "product_id", F.coalesce("_units", F.lit(0)).cast("bigint").alias("units"),
+                           F.coalesce(_money_from_x100(F.col("_net")), F.lit(Decimal("0.00"))).cast("decimal(24,2)").alias("net_revenue"))
+    by_revenue = Window.partitionBy("category").orderBy(F.desc("net_revenue"))
+    return totals.select("category", F.rank().over(by_revenue).cast("bigint").alias("rank"), "product_id", "units", "net_revenue")
+
+
+def products_ordered_together(items: DataFrame) -> DataFrame:
+    """For each two products with a common order: the orders that hold both, and those that hold each.
+
+    Every order counts a product once.  The self-join is on the order, so it only makes pairs that
+    are in the result, and they are counted before they are shuffled.
+    """
+    held = items.select("order_id", "product_id").distinct()
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    a, b = (held.select("order_id", F.col("product_id").alias(f"product_{side}")) for side in "ab")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    for side in "ab":
+        pairs = pairs.join(orders.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}")),
+                           f"product_{side}")
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b")
+
+
 def _line_totals_by_product(items: DataFrame) -> DataFrame:
     """Per product: lines, units, exact gross and exact gross * (100 - discount)."""
     gross = F.col("quantity") * F.col("unit_price")

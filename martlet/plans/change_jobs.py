@@ -8,19 +8,19 @@ folder, and returns the changed table read back from what was written.
 from __future__ import annotations
 
 import datetime as dt
-import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martlet.operators import changes
 from martlet.operators.cleaning import drop_duplicates
 from martlet.operators.batches import rule_names
 from martlet.session import scratch_path
 from martlet.sources import snapshots
+from martlet.sources.layouts import read_layout, write_layout
 from martlet.sources.tables import load_table
-from martlet.specs import CUSTOMERS, INCOMING_ORDER_ITEMS, PRODUCTS, SHOP_ORDERS
+from martlet.specs import CUSTOMERS, INCOMING_ORDER_ITEMS, ORDER_STATUSES, PRODUCTS, SHOP_ORDERS
 
 
 def _base(root: str, name: str) -> dict[str, list[str]]:
@@ -197,41 +197,138 @@ def apply_product_updates(spark: SparkSession, root: str) -> DataFrame:
     return final
 
 
-# --- laid-out orders ------------------------------------------------------------------------
+# --- chosen rows ----------------------------------------------------------------------------
 
-PARTITIONED_ORDER_LAYOUT_SQL = "SELECT * FROM shop_orders"
+UPDATE_CHOSEN_STOCK_SQL = """
+SELECT product_id, product_name, category, brand, unit_price,
+       CAST(CASE WHEN product_id IN (500001, 500002)
+                  AND NOT EXISTS (SELECT 1 FROM products WHERE product_id IN (500001, 500002) AND stock_qty < 1)
+                 THEN stock_qty - 1 ELSE stock_qty END AS INTEGER) AS stock_qty
+FROM products
+"""
+
+
+def lower_chosen_stock(spark: SparkSession, products_root: str, products: DataFrame, product_ids: Sequence[int],
+                       amount: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Lower the stock of the chosen products by ``amount``, or of none if one would fall below 0.
 
+    Publishes the products and a one-row report together and returns both.  The report says whether
+    the update was ``applied``, and counts the ``chosen_rows`` and the ``short_rows`` that refused it.
+    """
+    chosen = F.col("product_id").isin(*product_ids)
+    lowered = F.col("stock_qty").cast("bigint") - amount
+    short = (lowered < 0) & (lowered < F.col("stock_qty"))
+    rows, refusing = products.where(chosen).agg(F.count(F.lit(1)), F.count_if(short)).first()
+    report = spark.createDataFrame([(refusing == 0, rows, refusing)], "applied boolean, chosen_rows bigint, short_rows bigint")
+    changed = products if refusing else changes.update_where(products, chosen, {"stock_qty": lowered})
+    version = snapshots.commit(spark, products_root, {"products": changed, "stock_update": report})
+    return (snapshots.read_table(spark, products_root, "products", version),
+            snapshots.read_table(spark, products_root, "stock_update", version))
 
-ORDERS_PER_FILE = 2_000_000
-EMPTY_STATUS = "_empty_status"
 
+def update_chosen_stock(spark: SparkSession, root: str, product_ids: Sequence[int] = (500001, 500002),
+                        amount: int = 1) -> DataFrame:
+    """The products after the stock of the chosen ones was lowered, all or none."""
+    return lower_chosen_stock(spark, scratch_path(spark, "products"), load_table(spark, root, "products"), product_ids, amount)[0]
 
-def write_order_layout(spark: SparkSession, orders: DataFrame, target_root: str, files: int | None = None) -> str:
-    """Publish ``orders`` partitioned by status and sorted by order date within each file.
-
-    Rows are range-partitioned on ``(status, order_date, order_id)`` first, so a large
-    status or a busy day is split over many tasks and each file covers a narrow date range;
-    the number of ranges follows the number of rows.  An empty status would be stored like a
-    null one, so such rows carry a flag that tells them apart when they are read.
-    Parquet min/max statistics then let date filters skip files and row
-    groups, and status filters prune whole folders.
+
+REPAIR_ORDER_STATUS_SQL = """
+SELECT order_id, customer_id, order_date,
+       CASE lower(trim(status, ' ')) WHEN 'pending' THEN 'Pending' WHEN 'shipped' THEN 'Shipped'
+           WHEN 'delivered' THEN 'Delivered' WHEN 'cancelled' THEN 'Cancelled' ELSE status END AS status,
+       total_amount, ingested_at
+FROM shop_orders
+"""
+
+
+def repaired_orders(orders: DataFrame) -> DataFrame:
+    """``orders`` with each status that is a declared one but for case and surrounding spaces written as declared."""
+    plain = F.lower(F.trim("status"))
+    declared = F.coalesce(*[F.when(plain == s.lower(), s) for s in ORDER_STATUSES])
+    return changes.update_where(orders, declared.isNotNull(), {"status": declared})
+
+
+def repair_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the orders with their statuses repaired and read them back."""
+    target = scratch_path(spark, "orders")
+    version = snapshots.commit(spark, target, {"shop_orders": repaired_orders(load_table(spark, root, "shop_orders"))})
+    return snapshots.read_table(spark, target, "shop_orders", version)
+
+
+# --- history of customers -------------------------------------------------------------------
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH v AS (
+    SELECT DISTINCT *, CAST(NULL AS TIMESTAMP) AS valid_from FROM customers
+    UNION ALL
+    SELECT DISTINCT {", ".join(CUSTOMERS.names)}, updated_at FROM customer_updates
+)
+SELECT v.*, (SELECT min(u.updated_at) FROM customer_updates u WHERE u.customer_id = v.customer_id
+             AND (v.valid_from IS NULL OR u.updated_at > v.valid_from)) AS valid_to
+FROM v
+"""
+
+
+def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each customer's details with ``valid_from`` and ``valid_to``.
+
+    A version ends at the customer's next later change.  That change is looked up within the day
+    first and then among the customer's days, so a customer with very many changes is not one task's work.
     """
-    n = files or max(1, math.ceil(orders.count() / ORDERS_PER_FILE))
-    laid = orders.withColumn(EMPTY_STATUS, F.col("status") == "").repartitionByRange(n, "status", "order_date", "order_id")
-    writer = snapshots.parquet_writer(laid, partition_by=["status"], sort_within=["status", "order_date"])
-    return snapshots.commit(spark, target_root, {"shop_orders": writer})
+    key, day = "customer_id", F.to_date("valid_from").alias("_day")
+    changed = updates.select(*CUSTOMERS.names, F.col("updated_at").alias("valid_from")).distinct()
+    times = changed.select(key, "valid_from", day).distinct()
+    days = times.groupBy(key, "_day").agg(F.min("valid_from").alias("_first"))
+    next_day = days.select(key, "_day", F.lead("_first").over(Window.partitionBy(key).orderBy("_day")).alias("_later"))
+    in_day = F.lead("valid_from").over(Window.partitionBy(key, "_day").orderBy("valid_from"))
+    spans = times.withColumn("_next", in_day).join(next_day, [key, "_day"]).select(
+        key, "valid_from", F.coalesce("_next", "_later").alias("valid_to"))
+    first = days.groupBy(key).agg(F.min("_first").alias("valid_to"))
+    stored = customers.select(*CUSTOMERS.names).distinct().join(first, key, "left").select(
+        *CUSTOMERS.names, F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to")
+    return stored.unionByName(changed.join(spans, [key, "valid_from"], "left"))
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the history of all customers and read it back."""
+    target = scratch_path(spark, "customer-history")
+    history = customer_versions(load_table(spark, root, "customers"), load_table(spark, root, "customer_updates"))
+    version = snapshots.commit(spark, target, {"customer_history": history})
+    return snapshots.read_table(spark, target, "customer_history", version)
+
+
+# --- laid-out tables ------------------------------------------------------------------------
+
+PARTITIONED_ORDER_LAYOUT_SQL = "SELECT * FROM shop_orders"
+PARTITIONED_CUSTOMER_LAYOUT_SQL = "SELECT * FROM customers"
+PARTITIONED_PRODUCT_LAYOUT_SQL = "SELECT * FROM products"
+
+
+def write_order_layout(spark: SparkSession, orders: DataFrame, target_root: str, files: int | None = None) -> str:
+    """Publish ``orders`` in folders by status, sorted by date; a busy day is split by order id."""
+    return write_layout(spark, orders, SHOP_ORDERS, target_root, "status", ["order_date", "order_id"], files)
 
 
 def read_order_layout(spark: SparkSession, target_root: str, version: str | None = None) -> DataFrame:
-    """The laid-out orders with the original column order and types."""
-    schema = T.StructType([*SHOP_ORDERS.schema.fields, T.StructField(EMPTY_STATUS, T.BooleanType())])
-    df = snapshots.read_table(spark, target_root, "shop_orders", version, schema=schema)
-    empty = F.coalesce(F.col(EMPTY_STATUS), F.lit(False))
-    flagged = df.where(F.col("status").isNull() & empty).withColumn("status", F.lit(""))
-    return df.where(~empty).select(*SHOP_ORDERS.names).unionByName(flagged.select(*SHOP_ORDERS.names))
+    return read_layout(spark, SHOP_ORDERS, target_root, "status", version)
 
 
 def partitioned_order_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Orders laid out by status and date."""
     target = scratch_path(spark, "orders-layout")
     version = write_order_layout(spark, load_table(spark, root, "shop_orders"), target)
     return read_order_layout(spark, target, version)
+
+
+def partitioned_customer_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Customers in folders by state, sorted by city: files hold few cities, so a filter on city alone skips most."""
+    target = scratch_path(spark, "customers-layout")
+    version = write_layout(spark, load_table(spark, root, "customers"), CUSTOMERS, target, "state", ["city", "customer_id"])
+    return read_layout(spark, CUSTOMERS, target, "state", version)
+
+
+def partitioned_product_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Products in folders by category."""
+    target = scratch_path(spark, "products-layout")
+    version = write_layout(spark, load_table(spark, root, "products"), PRODUCTS, target, "category", ["product_id"])
+    return read_layout(spark, PRODUCTS, target, "category", version)

@@ -439,3 +439,39 @@ FROM per GROUP BY join_month
 def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of customers with two or more delivered orders, per month of joining."""
     return sales.repeat_customer_rate(_t(spark, root, "customers"), _t(spark, root, "shop_orders"))
+
+
+PRODUCT_SALES_RANKING_SQL = """
+WITH l AS (
+    SELECT product_id, sum(quantity) AS units, sum(quantity * unit_price * (100 - coalesce(discount_pct, 0))) AS net
+    FROM order_items GROUP BY product_id
+),
+t AS (
+    SELECT p.category, p.product_id, CAST(coalesce(l.units, 0) AS BIGINT) AS units,
+           CAST(round(coalesce(l.net, 0) * CAST(0.01 AS DECIMAL(3,2)), 2) AS DECIMAL(24,2)) AS net_revenue
+    FROM (SELECT DISTINCT product_id, category FROM products) p LEFT JOIN l ON p.product_id = l.product_id
+)
+SELECT category, rank() OVER (PARTITION BY category ORDER BY net_revenue DESC) AS rank, product_id, units, net_revenue
+FROM t
+"""
+
+
+def product_sales_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's units and net revenue, ranked by revenue within its category."""
+    return sales.product_sales_ranking(_t(spark, root, "products"), _t(spark, root, "order_items"))
+
+
+PRODUCTS_ORDERED_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT order_id, product_id FROM order_items),
+n AS (SELECT product_id, count(*) AS orders FROM h GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(na.orders) AS orders_a, any_value(nb.orders) AS orders_b
+FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""
+
+
+def products_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    """How often each two products are in one order, next to how often each is ordered."""
+    return sales.products_ordered_together(_t(spark, root, "order_items"))

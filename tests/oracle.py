@@ -12,6 +12,7 @@ import duckdb
 SHOP_TABLES = [
     "customers", "products", "shop_orders", "order_items", "product_catalog",
     "customer_updates", "product_updates", "incoming_orders", "incoming_order_items",
+    "text_customers", "text_products", "text_orders", "text_order_items",
 ]
 
 

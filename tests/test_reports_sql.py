@@ -9,6 +9,7 @@ from martlet.plans import change_jobs as J
 from martlet.plans import loading as L
 from martlet.plans import quality_reports as Q
 from martlet.plans import sales_reports as S
+from martlet.plans import text_export as X
 from oracle import assert_matches_sql
 
 
@@ -27,7 +28,8 @@ CASES = (
         "customer_orders_left", "orders_with_optional_customer", "customer_orders_full",
         "unmatched_customers_and_orders", "order_lines_detail", "customer_sales_summary", "category_sales",
         "delivered_revenue_by_state", "monthly_revenue", "price_tier_sales", "top_customers_by_revenue",
-        "premium_order_share", "order_total_mismatches", "repeat_customer_rate",
+        "premium_order_share", "order_total_mismatches", "repeat_customer_rate", "product_sales_ranking",
+        "products_ordered_together",
     ])
     + _pairs(C, [
         "profile_shape", "profile_info", "profile_describe", "profile_null_counts", "profile_duplicate_count",
@@ -41,8 +43,10 @@ CASES = (
     ])
     + _pairs(J, [
         "update_stock", "append_incoming_orders", "stamp_order_date", "upsert_customers", "apply_product_updates",
-        "partitioned_order_layout",
+        "partitioned_order_layout", "partitioned_customer_layout", "partitioned_product_layout",
+        "update_chosen_stock", "repair_order_status", "customer_history",
     ])
+    + _pairs(X, ["type_violations", "sales_ledger_from_text"])
     + [("loading.load_sales_tables", L.load_sales_tables_report, L.LOAD_SALES_TABLES_SQL)]
 )
 
@@ -56,8 +60,8 @@ def test_report_matches_sql(spark, sf001, name, fn, sql):
     assert_matches_sql(fn(spark, sf001), sf001, sql, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name,fn,sql", [c for c in CASES if c[0].startswith(("quality", "loading", "change"))],
-                         ids=[c[0] for c in CASES if c[0].startswith(("quality", "loading", "change"))])
+@pytest.mark.parametrize("name,fn,sql", [c for c in CASES if c[0].startswith(("quality", "loading", "change", "text"))],
+                         ids=[c[0] for c in CASES if c[0].startswith(("quality", "loading", "change", "text"))])
 def test_report_matches_sql_on_odd_rows(spark, odd, name, fn, sql):
     assert_matches_sql(fn(spark, odd), odd, sql)
 
