@@ -159,7 +159,8 @@ def unique_violations(batch: DataFrame, existing: DataFrame, group: str = "batch
     join, so no pairs of rows sharing an email are formed.
     """
     rows = batch.where(F.col(email).isNotNull()).select(group, key, email).distinct()
-    stored = email_holders(existing, email, key)
+    # Only stored rows with an email of the batch are shuffled, however large the table is.
+    stored = email_holders(existing.join(rows.select(email), email, "left_semi"), email, key)
     in_batch = (
         rows.groupBy(group, email)
         .agg(F.count(F.lit(1)).alias("_b_ids"), F.min(key).alias("_b_min"))

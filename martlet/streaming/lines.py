@@ -20,8 +20,9 @@ from martlet.streaming import runtime
 
 def line_rules(lines: DataFrame, product_ids: DataFrame, order_ids: DataFrame) -> DataFrame:
     """``lines`` with ``rules``: quantity, positive_price, discount, product_ref, order_ref."""
-    known_p = product_ids.select(F.col("product_id")).distinct().withColumn("_p", F.lit(True))
-    known_o = order_ids.select(F.col("order_id")).distinct().withColumn("_o", F.lit(True))
+    # Only ids that the lines name are shuffled, however many are known.
+    known_p = product_ids.select("product_id").join(lines.select("product_id"), "product_id", "left_semi").distinct().withColumn("_p", F.lit(True))
+    known_o = order_ids.select("order_id").join(lines.select("order_id"), "order_id", "left_semi").distinct().withColumn("_o", F.lit(True))
     j = lines.join(known_p, "product_id", "left").join(known_o, "order_id", "left")
     d = F.col("discount_pct")
     rules = F.array_compact(F.array(

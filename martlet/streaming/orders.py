@@ -31,7 +31,9 @@ def first_arrivals(batch: DataFrame, kept: DataFrame | None) -> DataFrame:
     rows = best.select("order_id", *[F.col(f"_r.{c}").alias(c) for c in rest], F.col("_r.ingested_at").alias("ingested_at"))
     rows = rows.select(*SHOP_ORDERS.names)
     if kept is not None:
-        rows = rows.join(kept.select("order_id"), "order_id", "left_anti")
+        # Reducing the kept ids to those of the batch first spares shuffling all of them.
+        seen = kept.select("order_id").join(batch.select("order_id"), "order_id", "left_semi")
+        rows = rows.join(seen, "order_id", "left_anti")
     return rows
 
 

@@ -72,3 +72,20 @@ def test_order_layout_prunes_partitions(spark, sf001, tmp_root):
     assert "PartitionFilters: [isnotnull(status" in p and "Delivered" in p
     assert "GreaterThanOrEqual(order_date" in p
     assert laid.count() == orders.count()
+
+
+def test_small_batches_do_not_shuffle_stored_emails(spark, sf001):
+    from martlet.operators.quality import unique_violations
+    from martlet.sources.tables import load_table
+
+    stored = load_table(spark, sf001, "customers")
+    batch = load_table(spark, sf001, "customer_updates").where("batch_id = 1")
+    plan = unique_violations(batch, stored)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_buyers_are_made_distinct_once(spark, sf001):
+    from martlet.plans.approx_reports import approx_distinct_buyers_per_product
+
+    plan = approx_distinct_buyers_per_product(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2  # distinct pairs, then their count
