@@ -1,16 +1,17 @@
 """Toxic texts found by how well they compress against toxic and against ordinary text.
 
-Two zstandard dictionaries are built from labelled texts.  The ordinary one holds the words that most
-ordinary documents share; the toxic one holds the same and, nearest to its end, the words that toxic
-documents have and ordinary ones lack.  A window (a word with the spaces around it) that compresses
-to fewer bytes with the toxic dictionary has a gain, and partly matching words gain in part.  A
-logistic curve calibrated on the labelled texts turns a document's gains into a score.
+Two zstandard dictionaries are trained on labelled texts.  The ordinary one holds passages of ordinary
+texts; the toxic one holds the same and, nearest to its end, the segments that take up far more of toxic
+texts than of ordinary ones: whole words, or the beginning that many forms of a word share.  A window of
+a few words that compresses to fewer bytes with the toxic dictionary has a gain.  A logistic curve turns
+a document's gains into a score; it is calibrated on labelled texts that the dictionaries have not seen.
 
 Dictionaries and curve are fitted on at most ``SAMPLE`` labelled documents; every document is scored whole.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,14 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.batches import PerString, text_slices
+from martlet.llm.batches import text_slices
 
 SAMPLE = 20_000
 SPREAD = 64
-ORDINARY_WORDS = 3_000
-TOXIC_WORDS = 1_000
+PASSAGES = 400
+PASSAGE_BYTES = 250
+SEGMENTS = 1_000
+SHORTEST, LONGEST = 3, 12
+LARGEST_SHARE = 0.05
+LEAST_RATIO = 4.0
 LEAST_EVIDENCE = 8.0
-LEAST_GAIN = 3
+WINDOW_WORDS = 3
+LEAST_GAIN = 2
 THRESHOLD = 0.7
 NOT_LETTERS = r"[^\pL\pM]+"
 
@@ -36,6 +42,12 @@ NOT_LETTERS = r"[^\pL\pM]+"
 LEAD = bytes((k * 37 + 11) % 256 for k in range(48))
 
 
+def _plain(texts: pa.Array) -> pa.Array:
+    """The words of each text in lower case, with one space before, between and after them."""
+    words = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(texts), NOT_LETTERS, " "), " ")
+    return pc.binary_join_element_wise(" ", words, " ", "")
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Contents of both dictionaries and the weights of the score: constant, largest gains, share of gains."""
@@ -45,7 +57,7 @@ class ToxicityModel:
 
 
 class GainMeter:
-    """Measures how many bytes the toxic dictionary saves on each word of a text."""
+    """Measures how many bytes the toxic dictionary saves on each window of a text."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
         import zstandard
@@ -53,30 +65,42 @@ class GainMeter:
         def compressor(content: bytes) -> zstandard.ZstdCompressor:
             held = zstandard.ZstdCompressionDict(content + LEAD, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             how = zstandard.ZstdCompressionParameters(
-                window_log=17, hash_log=15, chain_log=15, search_log=4, min_match=5, target_length=64,
+                window_log=18, hash_log=16, chain_log=17, search_log=4, min_match=6, target_length=64,
                 strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_dict_id=False)
             held.precompute_compress(compression_params=how)
             return zstandard.ZstdCompressor(dict_data=held, compression_params=how)
 
-        self._ordinary, self._toxic = compressor(ordinary), compressor(toxic)
-        self._gains = PerString(self._measure)
+        self._ordinary, self._toxic, self._buffer = compressor(ordinary), compressor(toxic), zstandard.BufferWithSegments
 
-    def _measure(self, words: list[str]) -> np.ndarray:
-        windows = [b"".join([LEAD, b" ", w.encode(), b" ", LEAD[:12]]) for w in words]
-        return np.array([len(self._ordinary.compress(w)) - len(self._toxic.compress(w)) for w in windows], np.int64)
+    def _gains(self, windows: list[bytes]) -> np.ndarray:
+        lengths = np.fromiter(map(len, windows), np.uint64, len(windows))
+        places = np.stack([np.cumsum(lengths) - lengths, lengths], axis=1).tobytes()
+        held = self._buffer(b"".join(windows), places)
+        ordinary, toxic = (np.fromiter(map(len, c.multi_compress_to_buffer(held)), np.int64, len(windows))
+                           for c in (self._ordinary, self._toxic))
+        return ordinary - toxic
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """Per text: the sum of its three largest gains, and the logarithm of its mean gain per word."""
-        words = pc.split_pattern_regex(pc.utf8_lower(texts), NOT_LETTERS)
-        gains = self._gains(words.flatten())
-        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+        plain = _plain(texts)
+        starts = np.frombuffer(plain.buffers()[1], np.int32, len(plain) + 1)
+        held = plain.buffers()[2].to_pybytes()[:starts[-1]]
+        spaces = np.flatnonzero(np.frombuffer(held, np.uint8) == 32)
+        first = np.searchsorted(spaces, starts)
+        counts = np.diff(first) - 1
+        windows = -(-counts // WINDOW_WORDS)
+        text = np.repeat(np.arange(len(plain)), windows)
+        word = WINDOW_WORDS * (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows))
+        begin = spaces[first[text] + word].tolist()
+        end = (spaces[first[text] + np.minimum(word + WINDOW_WORDS, counts[text])] + 1).tolist()
+        gains = self._gains([LEAD + held[a:b] + LEAD[:12] for a, b in zip(begin, end, strict=True)])
         found = np.flatnonzero(gains >= LEAST_GAIN)
-        text, gain = np.repeat(np.arange(len(texts)), counts)[found], gains[found]
+        text, gain = text[found], gains[found]
         order = np.lexsort([-gain, text])
         text, gain = text[order], gain[order]
         place = np.arange(len(text)) - np.searchsorted(text, text)
         top = np.bincount(text[place < 3], gain[place < 3], len(texts))
-        mean = np.bincount(text, gain - LEAST_GAIN + 1, len(texts)) / np.maximum(counts, 1)
+        mean = np.bincount(text, gain - LEAST_GAIN + 1, len(texts)) / counts
         return np.stack([top, np.log1p(100 * mean)], axis=1)
 
 
@@ -106,33 +130,70 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, key: str = "do
     return texts.join(F.broadcast(few), "_key").select("text", "label")
 
 
+def _segment_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word and beginning of a word, with its number of toxic texts and its summed shares of toxic and of ordinary texts."""
+    for batch in batches:
+        for part in text_slices(batch):
+            texts, shares = Counter(), (Counter(), Counter())
+            for plain, label in zip(_plain(part.column("text")).to_pylist(), part.column("label").to_pylist(), strict=True):
+                words, here = Counter(plain.split()), Counter()
+                for word, times in words.items():
+                    here[f" {word} "] += times
+                    for size in range(SHORTEST, min(len(word), LONGEST) + 1):
+                        here[f" {word[:size]}"] += times
+                if label:
+                    texts.update(here.keys())
+                total, sums = words.total(), shares[label]
+                for segment, times in here.items():
+                    sums[segment] += min(times / total, LARGEST_SHARE)
+            names = list(shares[0].keys() | shares[1].keys())
+            yield pa.RecordBatch.from_pydict({
+                "segment": pa.array(names, pa.string()), "texts": pa.array([texts[n] for n in names], pa.int64()),
+                "toxic": pa.array([float(shares[1][n]) for n in names], pa.float64()),
+                "ordinary": pa.array([float(shares[0][n]) for n in names], pa.float64())})
+
+
+def _telling_segments(seen: DataFrame, toxic: int, ordinary: int) -> list[str]:
+    """The segments that tell toxic texts best, none of them the beginning of another."""
+    sums = seen.mapInArrow(_segment_shares, "segment string, texts bigint, toxic double, ordinary double").groupBy("segment").agg(
+        *[F.sum(c).alias(c) for c in ("texts", "toxic", "ordinary")])
+    # Toxic texts with the segment, times the logarithm of how much more of them it takes up, beyond the least ratio.
+    ratio = F.col("toxic") / toxic / ((F.col("ordinary") + LARGEST_SHARE / 10) / ordinary)
+    evidence = F.round(F.col("texts") * F.log(ratio / LEAST_RATIO), 6)
+    best = (sums.where("texts > 2").select("segment", evidence.alias("e")).where(F.col("e") >= LEAST_EVIDENCE)
+            .orderBy(F.desc("e"), F.desc(F.length("segment")), "segment").limit(LONGEST * SEGMENTS).collect())
+    chosen: list[str] = []
+    for segment in (r["segment"] for r in best):
+        if len(chosen) < SEGMENTS and not any(segment.startswith(c) or c.startswith(segment) for c in chosen):
+            chosen.append(segment)
+    return chosen
+
+
 def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "label") -> ToxicityModel:
     """Fit the dictionaries and the curve to rows that have a text and a label, 1 for toxic.
 
     The ``SAMPLE`` rows whose texts have the smallest hashes are used, so the choice is the same in
-    every run.  Rows without text or label teach nothing.  With no toxic or no ordinary row, the
-    model scores every text as 0.
+    every run.  Two thirds of the texts train the dictionaries and the others calibrate the curve; copies
+    of a text stay together.  Rows without text or label teach nothing.  Where either part has no toxic
+    or no ordinary row, the model scores every text as 0.
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[label].cast("int").alias("label")).dropna()
-    sample = rows.orderBy(F.xxhash64("text"), "label").limit(SAMPLE).repartition(SPREAD).persist()
-    sizes = dict(sample.groupBy("label").count().collect())
-    toxic, ordinary = sizes.get(1, 0), sizes.get(0, 0)
-    if not toxic or not ordinary:
+    sample = rows.orderBy(F.xxhash64("text"), "label").limit(SAMPLE).repartition(SPREAD).withColumn(
+        "unseen", F.crc32("text") % 3 == 0).persist()
+    sizes = {(r["unseen"], r["label"]): r["count"] for r in sample.groupBy("unseen", "label").count().collect()}
+    if not all(sizes.get((part, kind)) for part in (False, True) for kind in (0, 1)):
         sample.unpersist()
         return ToxicityModel(b" ", b" ", (-30.0, 0.0, 0.0))
-    held = (sample.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"))).alias("word"))
-            .where("word != ''").groupBy("word")
-            .agg(F.sum(F.col("label")).alias("t"), F.sum(1 - F.col("label")).alias("o")).persist())
-    # Documents with the word, times the logarithm of how much more usual it is among toxic ones.
-    evidence = F.col("t") * F.log(F.col("t") / toxic / ((F.col("o") + 0.5) / ordinary))
-    telling = (held.where(F.col("t") > 0).select("word", evidence.alias("e")).where(F.col("e") >= LEAST_EVIDENCE)
-               .orderBy(F.desc("e"), "word").limit(TOXIC_WORDS).collect())
-    common = held.orderBy(F.desc("o"), "word").limit(ORDINARY_WORDS).collect()
-    held.unpersist()
-    apart = {r["word"] for r in telling}
-    # What is nearest to the end is cheapest to refer to, so the most usual words come last.
-    base = " ".join(["", *[r["word"] for r in reversed(common) if r["word"] not in apart], ""]).encode()
-    extra = base + " ".join([*[r["word"] for r in reversed(telling)], ""]).encode()
+    seen = sample.where(~F.col("unseen")).select("text", "label")
+    telling = [s.encode() for s in _telling_segments(seen, sizes[False, 1], sizes[False, 0])]
+    heads = (seen.where("label = 0").select(F.xxhash64("text").alias("h"), F.substring("text", 1, 2 * PASSAGE_BYTES).alias("head"))
+             .orderBy("h", "head").limit(PASSAGES).collect())
+    base = b"".join(p.encode()[:PASSAGE_BYTES] for p in _plain(pa.array([r["head"] for r in heads], pa.string())).to_pylist())
+    # Ordinary texts hold a few telling segments by chance; left in, they would take the gain away.
+    for segment in telling:
+        base = base.replace(segment.strip(), b" ")
+    # What is nearest to the end is cheapest to refer to, so the most telling segments come last.
+    extra = base + b"".join(reversed(telling))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meter = GainMeter(base, extra)
@@ -142,9 +203,9 @@ def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "label"
                 yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(found[:, 0]), pa.array(found[:, 1])],
                                                  ["label", "top", "mean"])
 
-    seen = sample.mapInArrow(measured, "label int, top double, mean double").toPandas()
+    unseen = sample.where("unseen").select("text", "label").mapInArrow(measured, "label int, top double, mean double").toPandas()
     sample.unpersist()
-    return ToxicityModel(base, extra, _logistic(seen[["top", "mean"]].to_numpy(), seen["label"].to_numpy()))
+    return ToxicityModel(base, extra, _logistic(unseen[["top", "mean"]].to_numpy(), unseen["label"].to_numpy()))
 
 
 def _scored(model: ToxicityModel, text: str):

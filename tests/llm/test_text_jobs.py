@@ -146,3 +146,20 @@ def test_toxic_texts_are_told_apart(spark):
     assert sum((k in left) == (k % 4 > 0) for k in range(400, 600)) >= 195
     untaught = toxicity.train_toxicity(toxicity.labelled_rows(table, table.limit(0), "toxic"))
     assert toxicity.drop_toxic(table, untaught).count() == 600
+
+
+def test_toxic_words_are_known_by_their_beginning(spark):
+    """Texts and the insult in them are made up; the insult has another ending each time."""
+    rng = np.random.default_rng(2)
+    ends = ["".join(e) for e in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (4000, 6))]
+    rows = []
+    for k in range(900):
+        words = ["".join(w) for w in rng.choice(["lo", "mi", "ras", "ten", "qua"], (60, 2))]
+        if k % 4 == 0:
+            words[10:50:10] = [f"zorgbrain{ends.pop()}" for _ in range(4)]
+        rows.append((k, " ".join(words), int(k % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.train_toxicity(toxicity.labelled_rows(table, table.where("doc_id < 600"), "toxic"))
+    assert b"zorgbrain" in model.toxic and b"zorgbrain" not in model.ordinary
+    left = {r["doc_id"] for r in toxicity.drop_toxic(table, model).collect()}
+    assert sum((k in left) == (k % 4 > 0) for k in range(600, 900)) >= 295
