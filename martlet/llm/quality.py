@@ -18,7 +18,7 @@ WHITE = "\t\n\x0b\f\r "
 GAP = r"[\x20\x09-\x0D]+"
 BUCKETS = 10_000
 TRUSTED = 20_000
-PRIOR = 50.0
+PRIOR_SHARE = 1.0
 LEAST_SCORE = -0.025
 LEAST_WORDS = 50
 
@@ -104,8 +104,8 @@ def likeness_model(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", tex
     """The log-ratio of each bucket, from all of ``docs`` and those whose keys are in ``trusted``.
 
     At most ``TRUSTED`` keys are used, those with the smallest hashes, so they can be sent to every
-    task.  Buckets seldom seen in trusted text lean towards a ratio of one, by ``PRIOR`` counts each.
-    Without trusted documents every ratio is one and no score is low.
+    task.  Ratios lean towards one by ``PRIOR_SHARE`` of the trusted counts, so that trusted text weighs
+    the same in tables of any size.  Without trusted documents every ratio is one and no score is low.
     """
     name = "_key"
     keys = trusted.select(trusted[key].alias(name)).dropna().distinct().orderBy(F.xxhash64(name), name).limit(TRUSTED)
@@ -116,7 +116,7 @@ def likeness_model(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", tex
     seen, liked = np.zeros(BUCKETS), np.zeros(BUCKETS)
     seen[found["bucket"]], liked[found["bucket"]] = found["seen"], found["liked"]
     usual = (seen + 1) / (seen.sum() + BUCKETS)
-    prior = PRIOR * BUCKETS
+    prior = max(PRIOR_SHARE * liked.sum(), 1.0)
     return np.log((liked + prior * usual) / (liked.sum() + prior) / usual)
 
 

@@ -96,6 +96,17 @@ def test_quality_counts_equal_plain_python(docs):
     assert quality.drop_low_quality(docs, model).columns == docs.columns
 
 
+def test_likeness_does_not_depend_on_the_size_of_the_table(spark):
+    rng = np.random.default_rng(3)
+    rows = [(k, " ".join(f"w{w}" for w in rng.integers(0, 30, 300) + 20 * (k % 2))) for k in range(300)]
+    small = spark.createDataFrame(rows, "doc_id bigint, text string")
+    large = small.crossJoin(spark.range(10).withColumnRenamed("id", "copy"))
+    trusted = small.where("doc_id % 2 = 0")
+    scores = [[r["q"]["score"] for r in small.orderBy("doc_id").select(quality.quality_of(small["text"], model).alias("q")).collect()]
+              for model in (quality.likeness_model(small, trusted), quality.likeness_model(large, trusted))]
+    assert np.abs(np.subtract(*scores)).max() < 0.05 < scores[0][0] - scores[0][1]
+
+
 def plain_fingerprint(text):
     words = WORD.findall((text or "").translate(str.maketrans(simhash.UPPER, simhash.LOWER)))
     runs = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
