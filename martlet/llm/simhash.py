@@ -157,8 +157,11 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                          most: int = MOST_BITS) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, the one with the smallest key, as it is.
 
-    Rows with the same key count as one document.  Rows without a key can't be told apart; all of them stay.
+    Rows are told apart by key and text, so different texts with the same key are different documents.
+    Rows without a key take part and stay only where their group has no key.
     """
-    groups = near_duplicate_groups(docs.where(docs[key].isNotNull()), key, text, width, most)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(F.col(key)).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(docs[key].isNull()))
+    own = F.struct(docs[key].isNull().alias("unnamed"), docs[key].alias("name"), F.xxhash64(docs[text]).alias("hash"))
+    rows = docs.withColumn("_own", own)
+    groups = near_duplicate_groups(rows, "_own", text, width, most)
+    kept = groups.where(F.col("_own") == F.col("component_id")).select("_own").distinct()
+    return rows.join(kept, "_own", "left_semi").dropDuplicates(["_own"]).drop("_own")

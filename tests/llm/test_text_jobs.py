@@ -135,6 +135,13 @@ def test_one_document_of_each_group_stays(docs):
     assert len(ids) == len(set(ids)) and 12 in ids and 13 not in ids
 
 
+def test_no_text_is_lost_to_a_shared_or_missing_key(spark):
+    one, two, three = (" ".join(f"{w}{k}" for k in range(80)) for w in ("a", "b", "c"))
+    rows = [(1, one), (1, two), (2, two), (None, one), (None, three), (None, three)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept)) == [(0, three), (1, one), (1, two)]
+
+
 def test_shards_have_no_gaps_and_grow_into_the_new_one(docs):
     rows = assign_shards(docs.unionByName(docs), 3).collect()
     for shard in range(3):
