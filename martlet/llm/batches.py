@@ -18,8 +18,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_slices(batch: pa.RecordBatch, text: str = "text", keep: bool = False) -> Iterator:
-    """Cut a batch into runs of rows of about ``SLICE_BYTES`` of text; nulls become empty texts.
+def text_slices(batch: pa.RecordBatch, text: str = "text", keep: bool = False, size: int = SLICE_BYTES) -> Iterator:
+    """Cut a batch into runs of rows of about ``size`` bytes of text; nulls become empty texts.
 
     One row is never cut, so a slice is longer only where a single text is.  With ``keep``, each slice
     comes with the same rows as they were.
@@ -30,7 +30,7 @@ def text_slices(batch: pa.RecordBatch, text: str = "text", keep: bool = False) -
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         part = batch.slice(start, stop - start)
         yield (part, whole.slice(start, stop - start)) if keep else part
         start = stop

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.batches import tokenizer_path
+from martlet.llm.byte_bpe import decode_texts, encode_texts
+from martlet.llm.divergence import source_divergence
+from martlet.llm.lexical_search import best_documents
 from martlet.llm.packing import pack_documents
 from martlet.llm.quality import likeness_model, quality_of
 from martlet.llm.sentence_pieces import decode_pieces, encode_pieces
@@ -79,3 +82,21 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """For every fiftieth embedding, the five others of highest inner product."""
     table = load_table(spark, root, "embeddings").select("vec_id", whole_numbers(F.col("embedding")).alias("values"))
     return top_vectors(table, F.col("vec_id") % 50 == 0, k=5)
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """For every benchmark item, the 50 documents whose words match it best."""
+    return best_documents(load_table(spark, root, "benchmark"), load_table(spark, root, "documents"), k=50)
+
+
+def document_source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's words are from those of the other sources in its language, and which words set it apart."""
+    return source_divergence(load_table(spark, root, "documents"))
+
+
+def document_byte_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of every document's byte-level BPE ids and of the text that they decode to."""
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    back = decode_texts(encode_texts(load_table(spark, root, "documents"), ranks), ranks)
+    return back.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
