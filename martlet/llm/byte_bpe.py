@@ -23,6 +23,7 @@ from martlet.llm.batches import expand, text_slices
 from martlet.llm.merge_replay import merge_rules
 from martlet.llm.token_counts import PRE_TOKEN, UNCUT
 from martlet.llm.word_ids import IdStore
+from martlet.session import materialize
 
 SHARED_WORDS = 400_000
 SHARED_LENGTH = 40
@@ -89,16 +90,15 @@ def shared_words(texts: DataFrame, ranks: str, most: int = SHARED_WORDS) -> pa.T
             yield pa.RecordBatch.from_arrays([words, lists], ["word", "ids"])
 
     words = texts.mapInArrow(counted, "word string, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
-    words = words.select("word", F.floor(F.log2("times")).alias("power")).persist()
+    words = words.select("word", F.floor(F.log2("times")).alias("power"))
+    words = materialize(words, "words")
     least, held = 0, 0
     for power, count in sorted(words.groupBy("power").count().collect(), reverse=True):  # at most 64 rows
         held += count
         if held > most:
             least = power + 1
             break
-    table = words.where(F.col("power") >= least).mapInArrow(merged, IDS).toArrow()
-    words.unpersist()
-    return table
+    return words.where(F.col("power") >= least).mapInArrow(merged, IDS).toArrow()
 
 
 def encode_texts(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", shared: int = SHARED_WORDS) -> DataFrame:
@@ -117,7 +117,7 @@ def encode_texts(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "
         sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
         rare = IdStore(lambda new: encode_words(new, ranks))
         for batch in batches:
-            for part in text_slices(batch, "_text", size=SLICE):
+            for part in text_slices(batch, "_text"):
                 said = words_in(part.column("_text"))
                 coded = said.flatten().dictionary_encode()
                 place = pc.fill_null(pc.index_in(coded.dictionary, value_set=words), -1).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -57,6 +57,11 @@ class Weights:
         m = 100 - 50 + (50 * length * self.documents) // self.total
         return (1_000_000_000 * times) // (1000 * times + 20 * m)
 
+    def sizes(self, lengths: np.ndarray, counts: np.ndarray, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The impact of each term, and the length of each document's vector of impacts times the root of the weights."""
+        impact = self.impacts(times, np.repeat(lengths, counts))
+        return impact, np.sqrt(np.bincount(np.repeat(np.arange(len(counts)), counts), self.of_term[terms] * impact.astype(np.float64) ** 2, len(counts)))
+
 
 def read_queries(queries: pa.Table) -> Queries:
     """The terms of a table of keys and texts."""
@@ -98,11 +103,8 @@ class Searcher:
 
     def add(self, ids: np.ndarray, lengths: np.ndarray, counts: np.ndarray, terms: np.ndarray, times: np.ndarray) -> None:
         """Search documents; ``counts`` tells how many ``terms`` belong to each, and each occurs ``times``."""
-        impact = self._weights.impacts(times, np.repeat(lengths, counts))
-        part = self._root[terms] * impact
-        squares = np.append(0, np.cumsum(part ** 2))
-        ends = np.cumsum(counts)
-        size = np.sqrt(np.maximum(np.bincount(np.repeat(np.arange(len(ids)), counts), part ** 2, len(ids)), 0)) if len(squares) > 1 else np.zeros(len(ids))
+        impact, size = self._weights.sizes(lengths, counts, terms, times)
+        part, ends = self._root[terms] * impact, np.cumsum(counts)
         order = np.argsort(-size, kind="stable")
         for at in range(0, len(order), BUCKET):
             rows = order[at:at + BUCKET]
@@ -145,16 +147,30 @@ class Searcher:
                                            pa.array(np.concatenate([*self._scores, np.empty(0, np.int64)]))], ["query", "id", "score"])
 
 
+def _rows(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Ids and lengths of the documents, how many terms each has, and all terms with their occurrences."""
+    terms, times = (batch.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("terms", "times"))
+    counts = pc.list_value_length(batch.column("terms")).to_numpy(zero_copy_only=False).astype(np.int64)
+    return batch.column("id").to_numpy(), batch.column("length").to_numpy(), counts, terms, times
+
+
+def _with_size(vectors: DataFrame, weights: Weights) -> DataFrame:
+    """The vectors with their ``size``, the length that bounds their scores."""
+    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, lengths, counts, terms, times = _rows(batch)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weights.sizes(lengths, counts, terms, times)[1])], [*batch.schema.names, "size"])
+
+    return vectors.mapInArrow(sized, "id bigint, length bigint, terms array<int>, times array<int>, size double")
+
+
 def _search(vectors: DataFrame, queries: Queries, weights: Weights, k: int, bar: np.ndarray) -> DataFrame:
     """The best documents among those of each task, as ``query`` (its place in the group), ``id`` and ``score``."""
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searcher, held, waiting = Searcher(queries, weights, k, bar), [], 0
 
         def search() -> None:
-            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            terms, times = (rows.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("terms", "times"))
-            counts = pc.list_value_length(rows.column("terms")).to_numpy(zero_copy_only=False).astype(np.int64)
-            searcher.add(rows.column("id").to_numpy(), rows.column("length").to_numpy(), counts, terms, times)
+            searcher.add(*_rows(pa.Table.from_batches(held).combine_chunks().to_batches()[0]))
 
         for batch in batches:
             if batch.num_rows:
@@ -185,10 +201,7 @@ def _group_result(docs: DataFrame, group: pa.Table, k: int) -> DataFrame:
         holding[term] = count
     weights = Weights(np.floor(1000 * np.log((2 * documents + 2) / (2 * holding + 1))).astype(np.int64), documents, total)
     held = vectors.where(F.size("terms") > 0)
-    root = F.lit(np.sqrt(weights.of_term)) if len(holding) else F.array().cast("array<double>")
-    m = F.lit(50) + F.expr(f"(50 * length * {documents}L) div {max(total, 1)}L")
-    weighed = F.zip_with("terms", "times", lambda term, n: F.pow(F.get(root, term) * n / (1000 * n + 20 * m), F.lit(2.0)))
-    longest = held.orderBy(F.desc(F.aggregate(weighed, F.lit(0.0), lambda a, b: a + b)), "id").limit(FIRST)
+    longest = _with_size(held, weights).orderBy(F.desc("size"), "id").limit(FIRST)
     none = np.zeros(len(queries.terms), np.int64)
     bar = none.copy()
     for query, score in _best(_search(longest, queries, weights, k, none), k).where(F.col("rank") == k).select("query", "score").collect():

@@ -18,7 +18,7 @@ from martlet.llm.token_counts import count_tokens
 from martlet.llm.token_files import read_token_files, write_token_files
 from martlet.llm.toxicity import THRESHOLD, labelled_rows, toxicity_scores, train_toxicity
 from martlet.llm.vector_search import top_vectors, whole_numbers
-from martlet.session import scratch_path
+from martlet.session import materialize, scratch_path
 from martlet.sources.tables import load_table
 
 
@@ -95,8 +95,8 @@ def document_source_divergence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_byte_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Checksums of every document's byte-level BPE ids and of the text that they decode to."""
+    """Write every document's byte-level BPE ids, decode them, and return checksums of both."""
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
-    back = decode_texts(encode_texts(load_table(spark, root, "documents"), ranks), ranks)
+    back = decode_texts(materialize(encode_texts(load_table(spark, root, "documents"), ranks), "byte-ids"), ranks)
     return back.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
