@@ -1,33 +1,63 @@
 """Quantiles without gathering a column into one task.
 
-``percentile`` keeps every distinct value of a group in one aggregation
-buffer.  ``exact_quantiles`` gets the same answer in bounded memory:
-
-1. one aggregate returns count, min, max and, per wanted quantile, two
-   approximate values from ``percentile_approx`` that bracket the exact rank;
-2. a second aggregate counts, per bracket, the values below it, equal to
-   either edge and above it.  The driver checks on these few numbers that
-   each bracket holds the wanted ranks (widening any that does not to
-   ``[min, max]``) and settles ranks that fall on an edge value directly,
-   so a value repeated on a third of all rows is counted, never ranked;
-3. only values strictly inside a bracket are ranked, with a window per
-   ``(column, quantile)``; their number is bounded by the sketch's rank
-   error, not by the data.  The two neighbours around the exact position
-   ``p * (n - 1)`` are interpolated linearly.
-
-Input is long format: one row per ``(column_name, value)`` with nulls and
-NaN already removed.  The result is a small frame of one row per column
-and quantile.
+``percentile`` keeps every distinct value of a group in one aggregation buffer.  ``exact_quantiles``
+selects each wanted rank in rounds instead.  A rank lies in a bracket between two values.  A round
+
+1. sketches the values inside every bracket and takes two of them, close to the wanted rank on either side;
+2. counts exactly how many values lie below, on, between and above them.
+
+A rank that falls on one of the values is settled, so a value that a third of all rows share is
+counted and never sorted.  Otherwise the part that holds the rank becomes its bracket: the narrow middle
+as a rule, one of the outer parts if the sketch missed.  Only brackets of at most ``RANKED`` values are
+sorted, so no task ever ranks more, whatever the sketch gives.
+
+Input is long format: one row per ``(column_name, value)`` with nulls and NaN already removed.  The
+result has one row per column and quantile; between two neighbours it is interpolated linearly.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 200_000
-_BRACKETS = ("column_name string, p double, pos double, k_lo bigint, k_hi bigint, n bigint, "
-             "lo double, hi double")
+ACCURACY = 100_000
+PIVOTS = 1_000
+RANKED = 10_000
+
+
+@dataclass(frozen=True)
+class Bracket:
+    """The ``size`` values of a column strictly between ``low`` and ``high`` (None: open); ``before`` lie below them."""
+    column_name: str
+    low: float | None
+    high: float | None
+    size: int
+    before: int
+
+    def around(self, rank: int, pivots: list[float]) -> tuple[float, float]:
+        """Two of the evenly spaced ``pivots`` that should have the rank between them."""
+        near = round((rank - self.before) / self.size * (len(pivots) - 1))
+        return pivots[max(near - 1, 0)], pivots[min(near + 1, len(pivots) - 1)]
+
+    def narrowed(self, rank: int, first: float, last: float, counts: tuple[int, ...]) -> float | Bracket:
+        """The value at the rank if it is ``first`` or ``last``, else the part that holds the rank.
+
+        ``counts`` tells how many values of the bracket lie below ``first``, on it, between both and on ``last``.
+        """
+        below, to_first, to_last, passed = (self.before + n for n in itertools.accumulate(counts))
+        if rank < below:
+            return replace(self, high=first, size=counts[0])
+        if rank < to_first:
+            return first
+        if rank < to_last:
+            return replace(self, low=first, high=last, size=counts[2], before=to_first)
+        if rank < passed:
+            return last
+        return replace(self, low=last, size=self.before + self.size - passed, before=passed)
 
 
 def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -39,78 +69,67 @@ def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def _bracket_probs(probs: list[float], accuracy: int) -> list[float]:
-    margin = 4.0 / accuracy
-    out = []
-    for p in probs:
-        out += [max(0.0, p - margin), min(1.0, p + margin)]
-    return out
-
-
-def _edge_counts(values: DataFrame, brackets: DataFrame) -> dict:
-    j = values.join(F.broadcast(brackets), "column_name")
-    v, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
-    rows = j.groupBy("column_name", "p").agg(
-        F.count_if(v < lo).alias("below"), F.count_if(v == lo).alias("eq_lo"),
-        F.count_if(v == hi).alias("eq_hi"), F.count_if(v > hi).alias("above"),
-    ).collect()
-    return {(r["column_name"], r["p"]): (r["below"], r["eq_lo"], r["eq_hi"], r["above"]) for r in rows}
-
-
-def exact_quantiles(values: DataFrame, probs: list[float], accuracy: int = ACCURACY) -> DataFrame:
-    """Exact linear-interpolated quantiles per column: ``(column_name, p, quantile)``."""
-    spark = values.sparkSession
-    edges = _bracket_probs(probs, accuracy)
-    stats = values.groupBy("column_name").agg(
-        F.count("value").alias("n"), F.min("value").alias("lo_all"), F.max("value").alias("hi_all"),
-        F.percentile_approx("value", edges, accuracy).alias("edges"),
-    ).collect()
-    brackets, extremes = [], {}
-    for s in stats:
-        n = s["n"]
-        extremes[s["column_name"]] = (float(s["lo_all"]), float(s["hi_all"]))
-        for i, p in enumerate(probs):
-            pos = p * (n - 1)
-            k_lo = int(pos // 1)
-            k_hi = min(k_lo + 1, n - 1) if pos > k_lo else k_lo
-            brackets.append((s["column_name"], float(p), float(pos), k_lo, k_hi, n,
-                             float(s["edges"][2 * i]), float(s["edges"][2 * i + 1])))
-    if not brackets:
-        return spark.createDataFrame([], "column_name string, p double, quantile double")
-
-    def holds(b, c) -> bool:
-        below, _, _, above = c
-        return below <= b[3] and b[5] - above > b[4]
-
-    counts = _edge_counts(values, spark.createDataFrame(brackets, _BRACKETS))
-    if any(not holds(b, counts[(b[0], b[1])]) for b in brackets):
-        brackets = [b if holds(b, counts[(b[0], b[1])]) else b[:6] + extremes[b[0]] for b in brackets]
-        counts = _edge_counts(values, spark.createDataFrame(brackets, _BRACKETS))
-
-    settled, wanted = {}, []
-    for b in brackets:
-        col, p, _, k_lo, k_hi, n, lo, hi = b
-        below, eq_lo, eq_hi, above = counts[(col, p)]
-        for k in {k_lo, k_hi}:
-            if k < below + eq_lo:
-                settled[(col, p, k)] = lo
-            elif k >= n - above - eq_hi:
-                settled[(col, p, k)] = hi
-            else:
-                wanted.append((col, p, k, k - below - eq_lo + 1))
-    if wanted:
-        b = F.broadcast(spark.createDataFrame(brackets, _BRACKETS))
-        inside = values.join(b, "column_name").where((F.col("value") > F.col("lo")) & (F.col("value") < F.col("hi")))
-        w = Window.partitionBy("column_name", "p").orderBy("value")
-        ranked = inside.select("column_name", "p", "value", F.row_number().over(w).alias("idx"))
-        want = F.broadcast(spark.createDataFrame(wanted, "column_name string, p double, k bigint, idx bigint"))
-        for r in ranked.join(want, ["column_name", "p", "idx"]).select("column_name", "p", "k", "value").collect():
-            settled[(r["column_name"], r["p"], r["k"])] = r["value"]
-    out = []
-    for col, p, pos, k_lo, k_hi, _, _, _ in brackets:
-        x_lo, x_hi = settled[(col, p, k_lo)], settled[(col, p, k_hi)]
-        out.append((col, p, x_lo + (x_hi - x_lo) * (pos - k_lo)))
-    return spark.createDataFrame(out, "column_name string, p double, quantile double")
+def _inside(values: DataFrame, brackets: list[Bracket], cuts: list[tuple[float, float]] | None = None) -> DataFrame:
+    """The values in every bracket, with its ``place`` in the list and its two ``cuts``."""
+    rows = [(place, b.column_name, b.low, b.high, *(cuts[place] if cuts else (None, None))) for place, b in enumerate(brackets)]
+    held = values.sparkSession.createDataFrame(rows, "place int, column_name string, low double, high double, first double, last double")
+    above = F.col("low").isNull() | (F.col("value") > F.col("low"))
+    # There are two brackets at most for each wanted quantile.
+    return values.join(F.broadcast(held), "column_name").where(above & (F.col("high").isNull() | (F.col("value") < F.col("high"))))
+
+
+def _sketched(values: DataFrame, brackets: list[Bracket], accuracy: int) -> dict[Bracket, list[float]]:
+    """Evenly spaced values of every bracket, as near as the sketch comes."""
+    shares = [k / PIVOTS for k in range(PIVOTS + 1)]
+    found = _inside(values, brackets).groupBy("place").agg(F.percentile_approx("value", shares, accuracy).alias("pivots"))
+    return {brackets[r["place"]]: r["pivots"] for r in found.collect()}
+
+
+def _counted(values: DataFrame, cuts: list[tuple[Bracket, tuple[float, float]]]) -> dict[tuple, tuple[int, ...]]:
+    """For every bracket and two values in it, how many of its values lie below, on, between and on them."""
+    v, first, last = F.col("value"), F.col("first"), F.col("last")
+    counts = _inside(values, [b for b, _ in cuts], [c for _, c in cuts]).groupBy("place").agg(
+        F.count_if(v < first), F.count_if(v == first), F.count_if((v > first) & (v < last)), F.count_if((v == last) & (last > first)))
+    return {cuts[r["place"]]: tuple(r)[1:] for r in counts.collect()}
+
+
+def _ranked(values: DataFrame, wanted: dict[tuple[str, int], Bracket]) -> dict[tuple[str, int], float]:
+    """The value at each rank, by sorting the few values of its bracket."""
+    brackets = list(dict.fromkeys(wanted.values()))
+    places = values.sparkSession.createDataFrame(
+        [(brackets.index(b), rank - b.before + 1, rank) for (_, rank), b in wanted.items()], "place int, number int, rank bigint")
+    number = F.row_number().over(Window.partitionBy("place").orderBy("value")).alias("number")
+    found = _inside(values, brackets).select("place", "column_name", "value", number).join(F.broadcast(places), ["place", "number"])
+    return {(r["column_name"], r["rank"]): r["value"] for r in found.collect()}
+
+
+def exact_quantiles(values: DataFrame, probs: list[float], accuracy: int = ACCURACY, ranked: int = RANKED) -> DataFrame:
+    """Exact linear-interpolated quantiles per column: ``(column_name, p, quantile)``; no values, no rows.
+
+    ``accuracy`` is the first round's sketch's; a lower one takes more rounds and gives the same result.
+    """
+    sizes = {r["column_name"]: r["count"] for r in values.groupBy("column_name").count().collect()}
+    places = {(c, p): p * (n - 1) for c, n in sizes.items() for p in probs}
+    ranks = {(c, k) for (c, _), at in places.items() for k in (math.floor(at), math.ceil(at))}
+    found: dict[tuple[str, int], float] = {}
+    waiting = {(c, k): Bracket(c, None, None, sizes[c], 0) for c, k in sorted(ranks)}
+    while waiting:
+        few = {k: b for k, b in waiting.items() if b.size <= ranked}
+        found |= _ranked(values, few) if few else {}
+        waiting = {k: b for k, b in waiting.items() if b.size > ranked}
+        if waiting:
+            pivots = _sketched(values, list(dict.fromkeys(waiting.values())), accuracy)
+            cuts = {(c, k): (b, b.around(k, pivots[b])) for (c, k), b in waiting.items()}
+            counts = _counted(values, list(dict.fromkeys(cuts.values())))
+            after = {(c, k): b.narrowed(k, *cut, counts[b, cut]) for (c, k), (b, cut) in cuts.items()}
+            found |= {k: v for k, v in after.items() if not isinstance(v, Bracket)}
+            waiting = {k: b for k, b in after.items() if isinstance(b, Bracket)}
+            accuracy = min(10 * accuracy, 1 << 30)  # a sketch that missed isn't asked again
+    rows = []
+    for (c, p), at in places.items():
+        low, high = found[c, math.floor(at)], found[c, math.ceil(at)]
+        rows.append((c, float(p), low + (high - low) * (at - math.floor(at))))
+    return values.sparkSession.createDataFrame(rows, "column_name string, p double, quantile double")
 
 
 def approx_quantiles(values: DataFrame, probs: list[float], accuracy: int = 10_000) -> DataFrame:

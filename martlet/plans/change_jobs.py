@@ -18,6 +18,7 @@ from martlet.operators.cleaning import drop_duplicates
 from martlet.operators.batches import rule_names
 from martlet.session import scratch_path
 from martlet.sources import snapshots
+from martlet.sources.curves import write_along_curve
 from martlet.sources.layouts import read_layout, write_layout
 from martlet.sources.tables import load_table
 from martlet.specs import CUSTOMERS, INCOMING_ORDER_ITEMS, ORDER_STATUSES, PRODUCTS, SHOP_ORDERS
@@ -321,10 +322,10 @@ def partitioned_order_layout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partitioned_customer_layout(spark: SparkSession, root: str) -> DataFrame:
-    """Customers in folders by state, sorted by city: files hold few cities, so a filter on city alone skips most."""
+    """Customers laid out so that a filter on state and one on city each read few files."""
     target = scratch_path(spark, "customers-layout")
-    version = write_layout(spark, load_table(spark, root, "customers"), CUSTOMERS, target, "state", ["city", "customer_id"])
-    return read_layout(spark, CUSTOMERS, target, "state", version)
+    version = write_along_curve(spark, load_table(spark, root, "customers"), CUSTOMERS.name, target, ["state", "city"], ["customer_id"])
+    return snapshots.read_table(spark, target, CUSTOMERS.name, version, schema=CUSTOMERS.schema)
 
 
 def partitioned_product_layout(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martlet.operators.batches import exclusive_running_sum
 from martlet.operators.ordering import with_position
+from martlet.operators import quantiles
 from martlet.operators.quantiles import exact_quantiles, long_values
 from martlet.sources import snapshots
 
@@ -90,3 +91,21 @@ def test_exact_quantiles_with_a_dominant_value(spark):
     got = {r.p: r.quantile for r in exact_quantiles(long_values(df, ["x"]), probs).collect()}
     for p in probs:
         assert got[p] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-12)
+
+
+@pytest.mark.parametrize("accuracy", [10, 100_000])
+def test_no_task_sorts_more_values_than_allowed(spark, monkeypatch, accuracy):
+    """A sketch of low accuracy misses its ranks; brackets must narrow all the same."""
+    rng, sorted_sizes = np.random.default_rng(3), []
+    columns = {"x": rng.normal(size=4_000), "y": rng.integers(0, 9, 4_000).astype(float), "z": np.repeat([5.0, -1.0], 2_000), "one": np.array([7.0])}
+    table = spark.createDataFrame([(c, v) for c, held in columns.items() for v in held.tolist()], "column_name string, value double")
+    sort = quantiles._ranked
+
+    def watched(values, wanted):
+        sorted_sizes.extend(b.size for b in wanted.values())
+        return sort(values, wanted)
+
+    monkeypatch.setattr(quantiles, "_ranked", watched)
+    for r in exact_quantiles(table, [0.0, 0.25, 0.5, 1.0], accuracy, ranked=50).collect():
+        assert r.quantile == pytest.approx(float(np.quantile(columns[r.column_name], r.p)), rel=1e-12, abs=1e-12)
+    assert sorted_sizes and max(sorted_sizes) <= 50
