@@ -7,14 +7,19 @@ rows in the batch, and no email (compared exactly) is held by another
 customer id in the batch or in the accounts.  An accepted row replaces all
 stored rows of its customer id.
 
-Only the stored-email rule depends on earlier batches, and only through
-*contested* emails: emails that some two different ids hold or take at any
-point.  A batch can be affected by an earlier one only if the earlier one
-may change who holds a contested email the later one gives out.  Batches
-are decided in rounds: a round settles every undecided batch that waits for
-no earlier undecided batch, evaluating it against the current accounts.
-Rounds are checkpointed into a work folder, so a stopped run resumes after
-the last round.
+Only the stored-email rule depends on earlier batches.  It is decided in rounds from
+bounds on who may hold an email before each batch:
+
+* A customer *certainly* holds it from an accepted row that gives it on, until the next row of theirs
+  in an accepted or undecided batch that gives another.
+* A customer *possibly* holds it from such a row in an accepted or undecided batch on, until their
+  next accepted row.
+
+A batch is rejected if another customer certainly holds one of its emails, and accepted if none
+possibly does.  Of the undecided batches the first always has a certain outcome, and one decision
+settles many others: if a hundred batches want one email, the first to get it rejects the rest at once.
+Both bounds are running sums over the batches, so no two customers or batches are ever paired.
+Rounds are written to a work folder, and a stopped run resumes after the last one.
 """
 
 from __future__ import annotations
@@ -22,10 +27,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.operators.batches import ACCEPTED, REJECTED, UNDECIDED
+from martlet.operators.batches import ACCEPTED, REJECTED, UNDECIDED, exclusive_running_sum
 from martlet.session import materialize, scratch_path, shared_dir
 from martlet.sources import snapshots
 from martlet.sources.tables import load_table
@@ -57,21 +62,44 @@ def _static_failures(rows: DataFrame) -> DataFrame:
     return by_row.unionByName(by_id).unionByName(by_email).distinct()
 
 
-def _blocked(reads: DataFrame, writes: DataFrame, undecided: DataFrame) -> DataFrame:
-    """Undecided batches that must wait for an earlier undecided batch.
+def _spans(rows: DataFrame) -> DataFrame:
+    """Each row of ``rows`` with ``changes`` and ``replaced``: the next place where its customer certainly may
+    have another email, and where they have been accepted again.
 
-    A batch waits when an earlier undecided batch may change who holds an
-    email it reads, or reads an email it may change.  Batches that only
-    change the same accounts do not wait for each other: the final table
-    applies accepted rows in batch order anyway.
+    ``rows`` are what is stored (place 0) and the rows of accepted and undecided batches: ``customer_id``,
+    ``place``, ``email`` and ``accepted``.
     """
-    r = reads.join(undecided, B, "left_semi")
-    w = writes.join(undecided, B, "left_semi")
-    first_writer = w.groupBy("email").agg(F.min(B).alias("_first"))
-    first_reader = r.groupBy("email").agg(F.min(B).alias("_first"))
-    by_write = r.join(first_writer, "email").where(F.col("_first") < F.col(B)).select(B)
-    by_read = w.join(first_reader, "email").where(F.col("_first") < F.col(B)).select(B)
-    return by_write.unionByName(by_read).distinct()
+    own = Window.partitionBy("customer_id").orderBy("place")
+    later = Window.partitionBy("customer_id").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    # Stored copies of one customer may differ, so what follows them counts as another email.
+    moments = rows.groupBy("customer_id", "place", "accepted").agg(F.min("email").alias("first"), F.max("email").alias("last"), F.count("email").alias("given"), F.count(F.lit(1)).alias("all"))
+    one = F.when((F.col("given") == F.col("all")) & (F.col("first") == F.col("last")), F.col("first"))
+    moments = moments.withColumn("one", one).withColumn("same", F.coalesce(F.lag("one").over(own) == F.col("one"), F.lit(False)))
+    ends = moments.select("customer_id", "place", F.min(F.when(~F.col("same"), F.col("place"))).over(later).alias("changes"),
+                          F.min(F.when(F.col("accepted"), F.col("place"))).over(later).alias("replaced"))
+    return rows.join(ends, ["customer_id", "place"])
+
+
+def _holders(rows: DataFrame, probes: DataFrame) -> DataFrame:
+    """For each probe (``email``, ``customer_id``, ``place``): whether another customer certainly, and possibly, holds the email there."""
+    spans = _spans(rows).where(F.col("email").isNotNull())
+    sure, zero = F.col("accepted").cast("int"), F.lit(0)
+    steps = F.explode(F.array(
+        F.struct(F.col("place").alias("at"), sure.alias("certain"), F.lit(1).alias("possible")),
+        F.struct(F.col("changes").alias("at"), (-sure).alias("certain"), zero.alias("possible")),
+        F.struct(F.col("replaced").alias("at"), zero.alias("certain"), F.lit(-1).alias("possible"))))
+    moves = spans.select("email", "customer_id", steps.alias("step")).select("email", "customer_id", "step.*").where(F.col("at").isNotNull())
+    asked = probes.select("email", "customer_id", F.col("place").alias("at"), zero.alias("certain"), zero.alias("possible"))
+    # One total for all customers of an email, and one for each of them, to be taken off.
+    keyed = moves.unionByName(asked).withColumn("owner", F.explode(F.array(F.lit(None).cast("bigint"), F.col("customer_id"))))
+    points = materialize(keyed.groupBy(F.to_json(F.struct("email", "owner")).alias("key"), "at").agg(
+        F.sum("certain").alias("certain"), F.sum("possible").alias("possible")), "email-holders")
+    sums = exclusive_running_sum(points, "key", "at", ["certain", "possible"]).select("key", F.col("at").alias("place"), "certain_before", "possible_before")
+    mine = probes.withColumn("key", F.to_json(F.struct("email", F.col("customer_id").alias("owner"))))
+    every = probes.withColumn("key", F.to_json(F.struct("email", F.lit(None).cast("bigint").alias("owner"))))
+    own = mine.join(sums, ["key", "place"]).select(B, "email", "customer_id", F.col("certain_before").alias("own_certain"), F.col("possible_before").alias("own_possible"))
+    return every.join(sums, ["key", "place"]).join(own, [B, "email", "customer_id"]).select(
+        B, (F.col("certain_before") > F.col("own_certain")).alias("certain"), (F.col("possible_before") > F.col("own_possible")).alias("possible"))
 
 
 def current_accounts(customers: DataFrame, rows: DataFrame, status: DataFrame) -> DataFrame:
@@ -90,25 +118,16 @@ def decide(spark: SparkSession, updates: DataFrame, customers: DataFrame, work_r
     rows = materialize(updates.select(B, *COLS).distinct())
     batches = rows.select(B).distinct()
 
-    # emails associated with each id anywhere, and which emails two ids share
-    assoc = stored.select("customer_id", "email").unionByName(rows.select("customer_id", "email"))
-    assoc = assoc.where(F.col("email").isNotNull()).distinct()
-    contested = (
-        assoc.groupBy("email").agg(F.count(F.lit(1)).alias("_ids")).where(F.col("_ids") > 1).select("email")
-    )
-    id_keys = assoc.join(contested, "email", "left_semi")
-    # a batch reads the contested emails it gives to accounts and may change
-    # who holds any contested email associated with an account it touches
-    reads = rows.where(F.col("email").isNotNull()).select(B, "email").distinct().join(contested, "email", "left_semi")
-    writes = rows.select(B, "customer_id").distinct().join(id_keys, "customer_id").select(B, "email").distinct()
-    # these small frames are read every round, so they are written once
-    reads, writes = materialize(reads), materialize(writes)
-    contested = materialize(contested)
-    candidates = id_keys.select("customer_id").distinct()
-    # only accounts tied to a contested email can ever cause a clash
-    stored_c = materialize(stored.join(candidates, "customer_id", "left_semi"))
-    rows_c = materialize(rows.join(candidates, "customer_id", "left_semi"))
-    probes_all = materialize(rows.join(contested, "email", "left_semi"))
+    # Only an email that two customers have at some time can make a batch fail, and only their rows matter.
+    given = stored.select("customer_id", "email").unionByName(rows.select("customer_id", "email")).where(F.col("email").isNotNull()).distinct()
+    contested = given.groupBy("email").agg(F.count(F.lit(1)).alias("_ids")).where(F.col("_ids") > 1).select("email")
+    involved = materialize(given.join(contested, "email", "left_semi").select("customer_id").distinct(), "involved")
+    first = rows.agg(F.min(B)).first()[0] or 0
+    place = (F.col(B) - first + 1).alias("place")
+    held = materialize(stored.select("customer_id", "email").distinct().join(involved, "customer_id", "left_semi").select(
+        "customer_id", "email", F.lit(0).cast("bigint").alias("place"), F.lit(True).alias("accepted")), "held")
+    changes = materialize(rows.join(involved, "customer_id", "left_semi").select(B, "customer_id", "email", place).distinct(), "changes")
+    probes = materialize(changes.join(contested, "email", "left_semi"), "probes")
 
     status = _resume(spark, work_root)
     if status is None:
@@ -120,23 +139,13 @@ def decide(spark: SparkSession, updates: DataFrame, customers: DataFrame, work_r
 
     while status.where(F.col("status") == UNDECIDED).limit(1).count() > 0:
         undecided = status.where(F.col("status") == UNDECIDED).select(B)
-        ready = undecided.join(_blocked(reads, writes, undecided), B, "left_anti")
-        accounts = current_accounts(stored_c, rows_c, status)
-        holders = (
-            accounts.where(F.col("email").isNotNull()).select("email", "customer_id").distinct()
-            .groupBy("email").agg(F.count(F.lit(1)).alias("_n"), F.min("customer_id").alias("_min"))
-        )
-        probes = probes_all.join(ready, B, "left_semi")
-        clashes = (
-            probes.join(holders, "email")
-            .where((F.col("_n") > 1) | (F.col("_min") != F.col("customer_id")))
-            .select(B).distinct().withColumn("_clash", F.lit(True))
-        )
-        decided = ready.join(clashes, B, "left").select(
-            B, F.when(F.col("_clash"), F.lit(REJECTED)).otherwise(F.lit(ACCEPTED)).alias("status")
-        )
-        rest = status.join(decided.select(B), B, "left_anti")
-        status = _save(spark, work_root, rest.unionByName(decided))
+        live = changes.join(status.where(F.col("status") != REJECTED), B).select(
+            "customer_id", "email", "place", (F.col("status") == ACCEPTED).alias("accepted"))
+        found = _holders(held.unionByName(live), probes.join(undecided, B, "left_semi")).groupBy(B).agg(
+            F.max("certain").alias("certain"), F.max("possible").alias("possible"))
+        decided = undecided.join(found, B, "left").select(
+            B, F.when(F.col("certain"), REJECTED).when(F.col("possible"), UNDECIDED).otherwise(ACCEPTED).alias("status"))
+        status = _save(spark, work_root, status.where(F.col("status") != UNDECIDED).unionByName(decided))
     return status, rows
 
 
