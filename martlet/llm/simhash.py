@@ -31,7 +31,7 @@ DEEPER = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _shingle_hashes(text: Column, width: int) -> Column:
+def shingle_hashes(text: Column, width: int) -> Column:
     """XXH64 (seed 42) of each run of ``width`` words, A-Z in lower case; of all words if there are fewer."""
     def hashed(words: Column) -> Column:
         runs = F.transform(F.sequence(F.lit(0), F.size(words) - width),
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", width
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(_majority(batch.column("hashes")).view(np.int64))], ["key", "print"])
 
-    hashed = docs.select(docs[key].alias("key"), _shingle_hashes(docs[text], width).alias("hashes"))
+    hashed = docs.select(docs[key].alias("key"), shingle_hashes(docs[text], width).alias("hashes"))
     return hashed.mapInArrow(printed, f"key {docs.schema[key].dataType.simpleString()}, print bigint")
 
 

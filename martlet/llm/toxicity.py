@@ -11,6 +11,7 @@ Dictionaries and curve are fitted on at most ``SAMPLE`` labelled documents; ever
 
 from __future__ import annotations
 
+import functools
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,10 +19,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.batches import text_slices
+from martlet.llm.simhash import shingle_hashes
 
 SAMPLE = 20_000
 SPREAD = 64
@@ -65,7 +67,7 @@ class GainMeter:
         def compressor(content: bytes) -> zstandard.ZstdCompressor:
             held = zstandard.ZstdCompressionDict(content + LEAD, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             how = zstandard.ZstdCompressionParameters(
-                window_log=18, hash_log=16, chain_log=17, search_log=4, min_match=6, target_length=64,
+                window_log=18, hash_log=16, chain_log=17, search_log=4, min_match=5, target_length=64,
                 strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_dict_id=False)
             held.precompute_compress(compression_params=how)
             return zstandard.ZstdCompressor(dict_data=held, compression_params=how)
@@ -169,6 +171,23 @@ def _telling_segments(seen: DataFrame, toxic: int, ordinary: int) -> list[str]:
     return chosen
 
 
+def _rehashed(seed: int, value: Column) -> Column:
+    return F.xxhash64(value, F.lit(seed))
+
+
+def _one_of_each(rows: DataFrame) -> DataFrame:
+    """One row of each text and of nearly all its near copies: those that share the least hash of their word runs.
+
+    What many copies of one text say would pass for what many texts say.
+    """
+    hashed = rows.withColumn("hashes", shingle_hashes(F.col("text"), 5))
+    for seed in range(3):
+        least = F.coalesce(F.array_min(F.transform("hashes", functools.partial(_rehashed, seed))), F.lit(0))
+        first = F.min(F.struct(F.xxhash64("text"), F.struct("text", "label", "hashes").alias("row")))
+        hashed = hashed.groupBy("label", least.alias("least")).agg(first.alias("first")).select("first.row.*")
+    return hashed.select("text", "label")
+
+
 def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "label") -> ToxicityModel:
     """Fit the dictionaries and the curve to rows that have a text and a label, 1 for toxic.
 
@@ -178,7 +197,7 @@ def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "label"
     or no ordinary row, the model scores every text as 0.
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[label].cast("int").alias("label")).dropna()
-    sample = rows.orderBy(F.xxhash64("text"), "label").limit(SAMPLE).repartition(SPREAD).withColumn(
+    sample = _one_of_each(rows.orderBy(F.xxhash64("text"), "label").limit(SAMPLE)).repartition(SPREAD).withColumn(
         "unseen", F.crc32("text") % 3 == 0).persist()
     sizes = {(r["unseen"], r["label"]): r["count"] for r in sample.groupBy("unseen", "label").count().collect()}
     if not all(sizes.get((part, kind)) for part in (False, True) for kind in (0, 1)):
