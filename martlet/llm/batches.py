@@ -18,6 +18,23 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, or the first longer one that none of the ``taken`` column names equals."""
+    while name.lower() in {t.lower() for t in taken}:
+        name += "_"
+    return name
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows that add up to about ``size``; a larger row stands alone."""
+    ends, start = np.cumsum(sizes.astype(np.int64)), 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def text_slices(batch: pa.RecordBatch, text: str = "text", keep: bool = False, size: int = SLICE_BYTES) -> Iterator:
     """Cut a batch into runs of rows of about ``size`` bytes of text; nulls become empty texts.
 

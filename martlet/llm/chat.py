@@ -5,7 +5,7 @@ A formatted conversation is a row of runs: adjacent turns of one role share a he
     <|turn|>role\\ntext<|next|>text<|end|>
 
 Control strings start with "<|".  Inside texts and roles "&" is written as "&amp;" and "<|" as "&lt;|",
-so nothing that a turn says can end it or start another, and every text can be read back.
+and a line feed in a role as "&nl;", so nothing that a turn says can end it or start another, and every text can be read back.
 All of it is done by Spark expressions.
 """
 
@@ -25,6 +25,14 @@ def unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("&lt;"), F.lit("<")), F.lit("&amp;"), F.lit("&"))
 
 
+def escape_role(role: Column) -> Column:
+    return F.replace(escape(role), F.lit("\n"), F.lit("&nl;"))
+
+
+def unescape_role(role: Column) -> Column:
+    return unescape(F.replace(role, F.lit("&nl;"), F.lit("\n")))
+
+
 def _merged(turns: Column) -> Column:
     """Adjacent turns of one role as one run: its role and its texts."""
     kind = "array<struct<role:string,texts:array<string>>>"
@@ -72,12 +80,11 @@ def format_conversations(turns: DataFrame, learnt: str = "assistant") -> DataFra
 
     ``turns`` holds ``conv_id``, ``turn``, ``role`` and ``text``; other columns are not read.  Turns go
     by number, null numbers first; turns of one number by role, then text.  Null texts and roles count
-    as empty, repeated rows stay, line feeds in a role become spaces, and rows without a ``conv_id``
-    form one conversation.  An empty table gives an empty one.
+    as empty, repeated rows stay, and rows without a ``conv_id`` belong to no conversation and are left out.  An empty table gives an empty one.
     """
-    role = F.translate(escape(F.coalesce(turns["role"], F.lit(""))), "\n", " ")
+    role = escape_role(F.coalesce(turns["role"], F.lit("")))
     turn = F.struct(turns["turn"].alias("turn"), role.alias("role"), escape(F.coalesce(turns["text"], F.lit(""))).alias("text"))
-    return (turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return (turns.where(turns["conv_id"].isNotNull()).groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
             .select("conv_id", _merged(F.col("turns")).alias("runs"))
             .select("conv_id", _pieces(F.col("runs"), learnt).alias("pieces"))
             .select("conv_id", F.array_join(F.col("pieces.text"), "").alias("formatted"), _spans(F.col("pieces")).alias("loss_spans")))
@@ -92,7 +99,7 @@ def read_turns(formatted: Column) -> Column:
         role = F.substring_index(written, "\n", 1)
         body = written.substr(F.char_length(role) + 2, F.char_length(written))
         return F.transform(F.split(F.replace(body, F.lit(END), F.lit("")), literally(NEXT), -1),
-                           lambda text: F.struct(unescape(role).alias("role"), unescape(text).alias("text")))
+                           lambda text: F.struct(unescape_role(role).alias("role"), unescape(text).alias("text")))
 
     runs = F.split(formatted, literally(TURN), -1)
     return F.flatten(F.transform(F.slice(runs, 2, F.size(runs)), run))

@@ -1,9 +1,10 @@
 """Texts to SentencePiece ids and back, with very long texts spread over many tasks.
 
 Ordinary texts are encoded whole by the sentencepiece library.  A text of more than ``CHUNK``
-characters is cut into chunks.  No piece reaches from a word into the space after it, so a cut there
-changes nothing; where a text has no such place near, the pieces across the cut are found by the
-parallel scan of ``piece_scan``.
+characters is cut into chunks, which go through the parallel scan of ``piece_scan``: every chunk gives
+a transfer matrix between the states at its ends, the matrices combine to the path through the whole
+text, and each chunk is then traced on its own.  No piece reaches from a word into the space after it,
+so a cut there has one state; between two such cuts the library encodes the chunk.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.batches import text_slices
+from martlet.llm.batches import slices, text_slices
 from martlet.llm.piece_scan import SPACE, PieceWalker, best_path
 from martlet.llm.word_ids import piece_encoder
 from martlet.session import materialize
@@ -25,6 +27,8 @@ from martlet.session import materialize
 CHUNK = 32_768
 LOOK_AHEAD = 1_024
 CONTEXT = 64
+CHUNKS_BYTES = 1 << 20
+DECODED_IDS = 1 << 18
 WORD_END = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 
 
@@ -70,9 +74,9 @@ def _encode_long(long: DataFrame, model: str, size: int) -> DataFrame:
 
     def transfers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         walker = piece_walker(model)
-        for batch in batches:
-            rows = batch.to_pylist()
-            matrices = [walker.transfer(r["_text"], *ends(walker, r)) for r in rows]
+        for part in (part for batch in batches for part in text_slices(batch, "_text", size=CHUNKS_BYTES)):
+            rows = part.to_pylist()
+            matrices = [np.zeros((1, 1)) if r["_clean"] and r["_ends_clean"] else walker.transfer(r["_text"], *ends(walker, r)) for r in rows]
             yield pa.RecordBatch.from_pydict({"_row": [r["_row"] for r in rows], "_chunk": [r["_chunk"] for r in rows],
                                               "_entries": [len(m) for m in matrices], "_reached": [(m == 0).ravel().tolist() for m in matrices]})
 
@@ -91,24 +95,25 @@ def _encode_long(long: DataFrame, model: str, size: int) -> DataFrame:
 
     def traced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         walker = piece_walker(model)
-        for batch in batches:
+        for part in (part for batch in batches for part in text_slices(batch, "_text", size=CHUNKS_BYTES)):
             ids = []
-            for row in batch.to_pylist():
-                if row["_entry"] is None:
+            for row in part.to_pylist():
+                if row["_clean"] and row["_ends_clean"]:
                     inside = row["_text"][row["_from"]:row["_from"] + row["_length"]]
                     ids.append(walker.model.encode(inside[1:].replace(SPACE, " ")) if len(inside) > 1 else walker.ids(inside))
                 else:
                     entries, exits, start, stop = ends(walker, row)
                     ids.append(walker.trace(row["_text"], entries[row["_entry"]], exits[row["_exit"]], start, stop))
-            yield pa.RecordBatch.from_arrays([batch.column("_row"), batch.column("_chunk"), _list_column(ids)], ["_row", "_chunk", "ids"])
+            yield pa.RecordBatch.from_arrays([part.column("_row"), part.column("_chunk"), _list_column(ids)], ["_row", "_chunk", "ids"])
 
     texts = materialize(long.withColumn("_row", F.monotonically_increasing_id()), "long-texts")
     chunks = materialize(texts.select("_row", "_text").mapInArrow(
         cut, "_row bigint, _chunk bigint, _from bigint, _length bigint, _clean boolean, _ends_clean boolean, _text string"), "chunks")
-    open_ended = chunks.where(~F.col("_clean") | ~F.col("_ends_clean")).repartition("_row", "_chunk")
-    chosen = open_ended.mapInArrow(transfers, "_row bigint, _chunk bigint, _entries bigint, _reached array<boolean>").groupBy("_row").applyInArrow(
+    # Texts are only needed where a cut lies inside a word, so no others are moved.
+    walked = chunks.withColumn("_text", F.when(~F.col("_clean") | ~F.col("_ends_clean"), F.col("_text"))).repartition("_row", "_chunk")
+    chosen = walked.mapInArrow(transfers, "_row bigint, _chunk bigint, _entries bigint, _reached array<boolean>").groupBy("_row").applyInArrow(
         combine, "_row bigint, _chunk bigint, _entry bigint, _exit bigint")
-    pieces = chunks.join(chosen, ["_row", "_chunk"], "left").mapInArrow(traced, "_row bigint, _chunk bigint, ids array<int>")
+    pieces = chunks.join(chosen, ["_row", "_chunk"]).mapInArrow(traced, "_row bigint, _chunk bigint, ids array<int>")
     whole = pieces.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_chunk", "ids"))).alias("_all"))
     return texts.select("_row", "_key").join(whole, "_row").select("_key", F.flatten("_all.ids").alias("ids"))
 
@@ -134,14 +139,18 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
 
 
 def decode_pieces(encoded: DataFrame, model: str, key: str = "doc_id") -> DataFrame:
-    """Per row: its key, ``ids`` and the ``text`` that they stand for; bytes that form no character become U+FFFD."""
+    """Per row: its key, ``ids`` and the ``text`` that they stand for.
+
+    Bytes that form no character become U+FFFD, and the model's own mark for a space comes back as a space.
+    """
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_walker(model).model
         said = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else b"" if pieces.is_control(i) else p.replace(SPACE, " ").encode()
                 for i in range(pieces.get_piece_size()) for p in [pieces.id_to_piece(i)]]
         for batch in batches:
-            texts = [b"".join(map(said.__getitem__, ids))[1:].decode(errors="replace") for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for part in slices(batch, pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False), DECODED_IDS):
+                texts = [b"".join(map(said.__getitem__, ids or []))[1:].decode(errors="replace") for ids in part.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
     kind = encoded.schema[key].dataType.simpleString()
     return encoded.select(key, "ids").mapInArrow(decoded, f"`{key}` {kind}, ids array<int>, text string")

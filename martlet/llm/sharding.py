@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.llm.batches import free_name
 from martlet.session import materialize
 
 
@@ -66,14 +67,16 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
             before += np.bincount(shard, minlength=shards)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], [*batch.schema.names, "slot"])
 
-    sharded = rows.select(*[rows[c] for c in kept], F.spark_partition_id().alias("_task"),
+    task = free_name("task", kept)
+    before_task = free_name("before", kept)
+    sharded = rows.select(*[rows[c] for c in kept], F.spark_partition_id().alias(task),
                           shard_of(rows[key], shards).alias("shard"), shard_of(rows[key], shards + 1).alias("grown_shard"))
     numbered = materialize(sharded.mapInArrow(counted, T.StructType([*sharded.schema.fields, T.StructField("slot", T.LongType())])), "shards")
-    sizes = numbered.groupBy("shard", "_task").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy("shard").orderBy("_task")
-    before = sizes.select("shard", "_task", (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_before"))
-    return numbered.join(before, ["shard", "_task"]).select(
-        *kept, "shard", (F.col("slot") + F.col("_before")).alias("slot"), "grown_shard")
+    sizes = numbered.groupBy("shard", task).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("shard").orderBy(task)
+    before = sizes.select("shard", task, (F.sum("_rows").over(earlier) - F.col("_rows")).alias(before_task))
+    return numbered.join(before, ["shard", task]).select(
+        *kept, "shard", (F.col("slot") + F.col(before_task)).alias("slot"), "grown_shard")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, files_per_shard: int = 1, key: str = "doc_id") -> None:

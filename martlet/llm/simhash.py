@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.llm.batches import free_name
 from martlet.llm.components import connected_components
 from martlet.llm.quality import words_of
 from martlet.llm.trie_join import HALF, link_close
@@ -161,7 +162,8 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     Rows without a key take part and stay only where their group has no key.
     """
     own = F.struct(docs[key].isNull().alias("unnamed"), docs[key].alias("name"), F.xxhash64(docs[text]).alias("hash"))
-    rows = docs.withColumn("_own", own)
-    groups = near_duplicate_groups(rows, "_own", text, width, most)
-    kept = groups.where(F.col("_own") == F.col("component_id")).select("_own").distinct()
-    return rows.join(kept, "_own", "left_semi").dropDuplicates(["_own"]).drop("_own")
+    name = free_name("own", docs.columns)
+    rows = docs.withColumn(name, own)
+    groups = near_duplicate_groups(rows, name, text, width, most)
+    kept = groups.where(F.col(name) == F.col("component_id")).select(name).distinct()
+    return rows.join(kept, name, "left_semi").dropDuplicates([name]).drop(name)

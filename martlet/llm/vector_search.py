@@ -23,6 +23,8 @@ BLOCK = 256
 VECTORS = 16_384
 QUERIES = 4_096
 EXACT = 2.0 ** 53
+LARGEST = 2.0 ** 63
+NONE = -np.iinfo(np.int64).max
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
@@ -33,16 +35,25 @@ def whole_numbers(vector: Column, scale: int = 256) -> Column:
 
 def best_in_blocks(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
                    block: int = BLOCK) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and ids of the ``k`` best vectors for each query; missing ones score minus infinity.
+    """Scores and ids of the ``k`` best vectors for each query; missing ones score ``NONE``.
+
+    ``queries`` and ``vectors`` are 64-bit whole numbers.  Products are added up as doubles where no sum of
+    their sizes can reach 2^53, and as whole numbers elsewhere, so terms that cancel out lose nothing.
 
     ``vectors`` are ordered so that neighbours are alike.  Equal scores go to the smaller id, so a
     block whose bound equals the k-th best score is still looked at.
     """
     starts = np.arange(0, len(vectors), block)
     most, least = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
-    bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T
+    asked, most, least = queries.astype(np.float64), most.astype(np.float64), least.astype(np.float64)
+    reach = np.abs(asked) @ np.maximum(np.abs(most), np.abs(least)).T
+    exact = reach.max(initial=0) < EXACT
+    if reach.max(initial=0) >= LARGEST:
+        raise OverflowError("inner products may exceed 64 bits")
+    bounds = np.maximum(asked, 0) @ most.T + np.minimum(asked, 0) @ least.T + (0 if exact else reach * 1e-12)
+    queries, vectors = (asked, vectors.astype(np.float64)) if exact else (queries, vectors)
     order = np.argsort(-bounds, axis=1, kind="stable")
-    scores = np.full((len(queries), k), -np.inf)
+    scores = np.full((len(queries), k), NONE)
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
     for place in range(len(starts)):
         rows = np.arange(len(queries))
@@ -52,8 +63,8 @@ def best_in_blocks(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarr
         for b in np.unique(order[live, place]):
             mine = live[order[live, place] == b]
             own = slice(starts[b], starts[b] + block)
-            score = (queries[mine] @ vectors[own].T).astype(np.float64)
-            score[query_ids[mine, None] == ids[own]] = -np.inf
+            score = (queries[mine] @ vectors[own].T).astype(np.int64)
+            score[query_ids[mine, None] == ids[own]] = NONE
             all_scores = np.hstack([scores[mine], score])
             all_ids = np.hstack([found[mine], np.broadcast_to(ids[own], score.shape)])
             top = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
@@ -67,7 +78,7 @@ def top_vectors(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "ve
     ``values`` holds arrays of whole numbers.  Rows that ``is_query`` picks are queries; every other row
     is a candidate for each of them.  Rows without key or values take no part; vectors meet only queries
     of their own length.  If rows share a query's id, one of them asks; rows that share another id
-    each count.  Inner products must stay below 2^53 to be exact.  An empty table gives an empty one.
+    each count.  Sums of products must stay within 64 bits.  An empty table gives an empty one.
     """
     size = F.size("values")
     rows = vectors.where(is_query.isNotNull()).select(F.col(key).cast("bigint").alias("id"), F.col(values).alias("values"), is_query.alias("asks")).dropna()
@@ -87,17 +98,15 @@ def top_vectors(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "ve
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         def matrix(table: pa.Table) -> np.ndarray:
             flat = table.column("values").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-            return flat.astype(np.float64).reshape(table.num_rows, -1)
+            return flat.astype(np.int64).reshape(table.num_rows, -1)
 
         if not asking.num_rows or not offered.num_rows:
             return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
         offered = offered.sort_by([("largest", "ascending"), ("smallest", "ascending"), ("id", "ascending")])
         query_ids = asking.column("id").to_numpy()
         scores, found = best_in_blocks(matrix(asking), query_ids, matrix(offered), offered.column("id").to_numpy(), k)
-        if np.abs(scores[np.isfinite(scores)]).max(initial=0) >= EXACT:
-            raise OverflowError("inner products are too large to be exact")
-        real = np.isfinite(scores)
-        return pa.table({"query_id": np.repeat(query_ids, k)[real.ravel()], "id": found[real], "score": scores[real].astype(np.int64)})
+        real = scores != NONE
+        return pa.table({"query_id": np.repeat(query_ids, k)[real.ravel()], "id": found[real], "score": scores[real]})
 
     near = queries.groupBy("size", "lane", "group").cogroup(dealt.groupBy("size", "lane", "group")).applyInArrow(
         search, "query_id bigint, id bigint, score bigint")

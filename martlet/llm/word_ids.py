@@ -21,7 +21,8 @@ from martlet.llm.batches import expand
 KEPT_STRINGS = 300_000
 AT_ONCE = 20_000
 # A word that ends in a letter or digit, and punctuation after it, which the tokenizer always keeps apart.
-STEM_AND_TAIL = r"^(?P<stem>.*[A-Za-z0-9À-ÖØ-öø-ſ])(?P<tail>[.,;:!?%&$#*|]+)$"
+# Not so after a capital I with a dot, whose lower case ends in a mark of its own.
+STEM_AND_TAIL = r"^(?P<stem>.*[A-Za-z0-9À-ÖØ-öø-įı-ſ])(?P<tail>[.,;:!?%&$#*|]+)$"
 
 
 class IdStore:
@@ -125,7 +126,7 @@ def word_encoder(path: str) -> WordEncoder:
 def piece_encoder(path: str) -> WordEncoder:
     """The worker's encoder for a SentencePiece BPE model that keeps spaces and puts one before a text.
 
-    Spaces that stand alone start a new word.  Texts with other spaces go to the library whole, with the
+    Spaces that stand alone start a new word.  Texts with other spaces or the mark itself go to the library whole, with the
     model's own mark for a space, at which nothing is cut.
     """
     import sentencepiece
@@ -133,7 +134,7 @@ def piece_encoder(path: str) -> WordEncoder:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
 
     def split(texts: pa.Array) -> pa.Array:
-        whole = pc.match_substring_regex(texts, "^ |  | $")
+        whole = pc.match_substring_regex(texts, "^ |  | $|▁")
         return pc.split_pattern(pc.if_else(whole, pc.replace_substring(texts, " ", "▁"), texts), " ")
 
     return WordEncoder(split, _in_parts(lambda strings: model.encode(strings, num_threads=1)))

@@ -27,7 +27,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 # Made up to hold what could be mistaken: special strings, control characters, other spaces, long runs.
 TEXTS = [None, "", " ", "a  b   c ", "x<|endoftext|> y", "<|ENDOFTEXT|>. It's 5%!!", "\x00a \x00", "a  b　c", "\t\ttab \n\n x",
-         "ΑΣ ΑΣΑ É. ſ. İ", "日本語 テスト 🙂", "a" * 3000, "one two three " * 400, "one two three " * 400, "Lines\nLines\n \nend"]
+         "ΑΣ ΑΣΑ É. ſ. İ", "HEPSİ. İ!", "▁ 本 a▁b ▁", "日本語 テスト 🙂", "a" * 3000, "one two three " * 400, "one two three " * 400, "Lines\nLines\n \nend"]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +79,7 @@ def test_pieces_equal_the_library_however_texts_are_cut(docs, monkeypatch, chunk
     assert len(back) == len(TEXTS)
     for r in back:
         text = TEXTS[r["doc_id"]] or ""
-        assert r["ids"] == library.encode(text) and r["text"] == text
+        assert r["ids"] == library.encode(text) and r["text"] == text.replace("▁", " ")
 
 
 def test_quality_counts_equal_plain_python(docs):
@@ -132,7 +132,7 @@ def test_one_document_of_each_group_stays(docs):
     kept = simhash.drop_near_duplicates(docs.unionByName(docs))
     assert kept.columns == docs.columns
     ids = [r["doc_id"] for r in kept.collect()]
-    assert len(ids) == len(set(ids)) and 12 in ids and 13 not in ids
+    assert len(ids) == len(set(ids)) and 14 in ids and 15 not in ids
 
 
 def test_no_text_is_lost_to_a_shared_or_missing_key(spark):
@@ -142,6 +142,29 @@ def test_no_text_is_lost_to_a_shared_or_missing_key(spark):
     assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept)) == [(0, three), (1, one), (1, two)]
 
 
+def test_columns_with_helper_names_survive(spark):
+    table = spark.createDataFrame([(k, f"text {k}", "kept", "too", 7, 8) for k in range(5)], "doc_id bigint, text string, _own string, own string, _task int, task int")
+    for result in (simhash.drop_near_duplicates(table), assign_shards(table, 3)):
+        assert result.columns[:6] == table.columns
+        assert {(r["_own"], r["own"], r["_task"], r["task"]) for r in result.collect()} == {("kept", "too", 7, 8)}
+
+
+def plain_jump(key, shards):
+    """One key after the other, as the method is usually written down."""
+    shard, ahead = -1, 0
+    while ahead < shards:
+        shard = ahead
+        key = (key * 2862933555777941757 + 1) % 2**64
+        ahead = int((shard + 1) * (2**31 / ((key >> 33) + 1)))
+    return shard
+
+
+def test_jump_hash_equals_a_plain_loop():
+    keys = np.random.default_rng(8).integers(0, 2**64, 2_000, np.uint64)
+    for shards in (1, 2, 8, 1_000):
+        assert jump_hash(keys, shards).tolist() == [plain_jump(k, shards) for k in keys.tolist()]
+
+
 def test_shards_have_no_gaps_and_grow_into_the_new_one(docs):
     rows = assign_shards(docs.unionByName(docs), 3).collect()
     for shard in range(3):
