@@ -314,10 +314,10 @@ def product_sales_ranking(products: DataFrame, items: DataFrame) -> DataFrame:
 def products_ordered_together(items: DataFrame) -> DataFrame:
     """For each two products with a common order: the orders that hold both, and those that hold each.
 
-    Every order counts a product once.  The self-join is on the order, so it only makes pairs that
+    Every order counts a product once; lines without order or product are left out.  The self-join is on the order, so it only makes pairs that
     are in the result, and they are counted before they are shuffled.
     """
-    held = items.select("order_id", "product_id").distinct()
+    held = items.select("order_id", "product_id").dropna().distinct()
     orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     a, b = (held.select("order_id", F.col("product_id").alias(f"product_{side}")) for side in "ab")
     pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(

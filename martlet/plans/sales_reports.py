@@ -462,7 +462,7 @@ def product_sales_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 PRODUCTS_ORDERED_TOGETHER_SQL = """
-WITH h AS (SELECT DISTINCT order_id, product_id FROM order_items),
+WITH h AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
 n AS (SELECT product_id, count(*) AS orders FROM h GROUP BY product_id)
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
        any_value(na.orders) AS orders_a, any_value(nb.orders) AS orders_b

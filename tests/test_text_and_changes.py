@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlet.functions.text_values import typed
+from martlet.operators import sales
 from martlet.plans import change_jobs, text_export
 from martlet.sources.layouts import read_layout, write_layout
 from martlet.specs import CUSTOMERS, PRODUCTS
@@ -110,3 +111,8 @@ def test_layout_keeps_odd_folder_values_apart_and_prunes(spark, tmp_root):
     assert [r.state for r in laid.orderBy("customer_id").collect()] == states
     plan = laid.where("state = 'North' and city = 'city4'")._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(state" in plan and "EqualTo(city,city4)" in plan
+
+
+def test_lines_without_order_or_product_join_nothing(spark):
+    lines = spark.createDataFrame([(1, 10), (1, 11), (1, 11), (2, 10), (None, 10), (None, 11), (3, None)], "order_id bigint, product_id bigint")
+    assert [tuple(r) for r in sales.products_ordered_together(lines).collect()] == [(10, 11, 1, 2, 1)]
