@@ -28,6 +28,7 @@ CHUNK = 32_768
 LOOK_AHEAD = 1_024
 CONTEXT = 64
 CHUNKS_BYTES = 1 << 20
+CHUNKS_PER_TASK = 32
 DECODED_IDS = 1 << 18
 WORD_END = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 
@@ -109,11 +110,13 @@ def _encode_long(long: DataFrame, model: str, size: int) -> DataFrame:
     texts = materialize(long.withColumn("_row", F.monotonically_increasing_id()), "long-texts")
     chunks = materialize(texts.select("_row", "_text").mapInArrow(
         cut, "_row bigint, _chunk bigint, _from bigint, _length bigint, _clean boolean, _ends_clean boolean, _text string"), "chunks")
+    # Chunks are small for Spark and slow to encode, so their number decides how many tasks share them.
+    tasks = chunks.count() // CHUNKS_PER_TASK + 1
     # Texts are only needed where a cut lies inside a word, so no others are moved.
-    walked = chunks.withColumn("_text", F.when(~F.col("_clean") | ~F.col("_ends_clean"), F.col("_text"))).repartition("_row", "_chunk")
+    walked = chunks.withColumn("_text", F.when(~F.col("_clean") | ~F.col("_ends_clean"), F.col("_text"))).repartition(tasks, "_row", "_chunk")
     chosen = walked.mapInArrow(transfers, "_row bigint, _chunk bigint, _entries bigint, _reached array<boolean>").groupBy("_row").applyInArrow(
         combine, "_row bigint, _chunk bigint, _entry bigint, _exit bigint")
-    pieces = chunks.join(chosen, ["_row", "_chunk"]).mapInArrow(traced, "_row bigint, _chunk bigint, ids array<int>")
+    pieces = chunks.repartition(tasks, "_row", "_chunk").join(chosen, ["_row", "_chunk"]).mapInArrow(traced, "_row bigint, _chunk bigint, ids array<int>")
     whole = pieces.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_chunk", "ids"))).alias("_all"))
     return texts.select("_row", "_key").join(whole, "_row").select("_key", F.flatten("_all.ids").alias("ids"))
 
