@@ -84,3 +84,19 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         (F.col("_offset") + local_index + 1).cast("bigint").alias(name), *df.columns
     )
     return numbered.orderBy(name)
+
+
+def rank_within(df: DataFrame, group: str, by: str, name: str = "rank") -> DataFrame:
+    """Add each row's rank by ``by``, largest first, among the rows of its ``group``; equal values share a rank.
+
+    A window would put a whole group into one task.  Here all rows are numbered in one distributed sort,
+    and a rank is the distance between the first row of its value and the first of its group.  Null
+    groups form one group, and null values come last.
+    """
+    placed = with_position(df, [F.col(group).asc_nulls_first(), F.col(by).desc_nulls_last()], "_position")
+    starts = placed.groupBy(F.col(group).alias("_group")).agg(F.min("_position").alias("_start"))
+    firsts = placed.groupBy(F.col(group).alias("_in"), F.col(by).alias("_value")).agg(F.min("_position").alias("_first"))
+    ranks = firsts.join(starts, F.col("_in").eqNullSafe(F.col("_group"))).select(
+        "_in", "_value", (F.col("_first") - F.col("_start") + 1).alias(name))
+    same = F.col(group).eqNullSafe(F.col("_in")) & F.col(by).eqNullSafe(F.col("_value"))
+    return placed.join(ranks, same).select(*df.columns, name)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from martlet.functions.dates import as_date, between_dates, in_year, month_start, year_of
 from martlet.functions.pricing import price_tier, round_money, rounded_mean
 from martlet.operators import joins
+from martlet.operators.ordering import rank_within
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount", "ingested_at"]
 CUSTOMER_COLUMNS = [
@@ -301,14 +302,14 @@ def net_amount() -> Column:
 def product_sales_ranking(products: DataFrame, items: DataFrame) -> DataFrame:
     """Units and net revenue of each product and category, with the rank by revenue in the category.
 
-    Lines are summed per product before the join, so the ranking only sees the product list.
+    Lines are summed per product before the join, so the ranking only sees the product list, and a
+    category with most of the products is ranked by many tasks.
     """
     sold = items.groupBy("product_id").agg(F.sum("quantity").alias("_units"), F.sum(_net_x100()).alias("_net"))
     listed = products.select("product_id", "category").distinct().join(sold, "product_id", "left")
     totals = listed.select("category", "product_id", F.coalesce("_units", F.lit(0)).cast("bigint").alias("units"),
                            F.coalesce(_money_from_x100(F.col("_net")), F.lit(Decimal("0.00"))).cast("decimal(24,2)").alias("net_revenue"))
-    by_revenue = Window.partitionBy("category").orderBy(F.desc("net_revenue"))
-    return totals.select("category", F.rank().over(by_revenue).cast("bigint").alias("rank"), "product_id", "units", "net_revenue")
+    return rank_within(totals, "category", "net_revenue").select("category", "rank", "product_id", "units", "net_revenue")
 
 
 def products_ordered_together(items: DataFrame) -> DataFrame:

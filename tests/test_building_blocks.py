@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlet.operators.batches import exclusive_running_sum
-from martlet.operators.ordering import with_position
+from martlet.operators.ordering import rank_within, with_position
 from martlet.operators import quantiles
 from martlet.operators.quantiles import exact_quantiles, long_values
 from martlet.sources import snapshots
@@ -109,3 +109,16 @@ def test_no_task_sorts_more_values_than_allowed(spark, monkeypatch, accuracy):
     for r in exact_quantiles(table, [0.0, 0.25, 0.5, 1.0], accuracy, ranked=50).collect():
         assert r.quantile == pytest.approx(float(np.quantile(columns[r.column_name], r.p)), rel=1e-12, abs=1e-12)
     assert sorted_sizes and max(sorted_sizes) <= 50
+
+
+def test_ranks_within_a_hot_group_need_no_window_over_it(spark):
+    rng = np.random.default_rng(7)
+    groups = ["hot"] * 900 + ["a", "b", None] * 30
+    rows = [(g, None if v == 0 else int(v), i) for i, (g, v) in enumerate(zip(groups, rng.integers(0, 40, len(groups)).tolist(), strict=True))]
+    ranked = rank_within(spark.createDataFrame(rows, "kind string, size bigint, id bigint").repartition(4), "kind", "size")
+    order = {i: (g, -v if v is not None else 1) for g, v, i in rows}
+    for r in ranked.collect():
+        own = order[r["id"]]
+        assert r["rank"] == 1 + sum(g == own[0] and v < own[1] for g, v in order.values())
+    assert ranked.count() == len(rows)
+    assert "windowspecdefinition(kind" not in ranked._jdf.queryExecution().toString()
