@@ -201,7 +201,10 @@ def _group_result(docs: DataFrame, group: pa.Table, k: int) -> DataFrame:
         holding[term] = count
     weights = Weights(np.floor(1000 * np.log((2 * documents + 2) / (2 * holding + 1))).astype(np.int64), documents, total)
     held = vectors.where(F.size("terms") > 0)
-    longest = _with_size(held, weights).orderBy(F.desc("size"), "id").limit(FIRST)
+    # About the FIRST longest vectors, wherever they lie: a sort with a limit would gather as many from every task.
+    sized = _with_size(held, weights)
+    least = sized.agg(F.percentile_approx("size", max(0.0, 1 - FIRST / max(documents, 1)), 10_000)).first()[0]
+    longest = sized.where(F.col("size") >= F.lit(least or 0.0))
     none = np.zeros(len(queries.terms), np.int64)
     bar = none.copy()
     for query, score in _best(_search(longest, queries, weights, k, none), k).where(F.col("rank") == k).select("query", "score").collect():
