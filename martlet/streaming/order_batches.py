@@ -5,10 +5,11 @@ complete once both streams have moved past it (a later batch id arrived on
 each), or when the input ends.  After every micro-batch the complete,
 undecided batches are decided in ascending order against the current
 orders, lines and products with the same rules as the one-run job
-(``plans.order_batches``); accepted ones are appended and lower stock, and
-arrivals, decisions and the new state are published as one version per
-micro-batch.  Verdicts therefore equal those of placing all batches in one
-run, and a restart resumes after the last decided batch.
+(``plans.order_batches``); accepted ones are appended and lower stock.
+Only undecided rows wait in the state, so a micro-batch reads no arrivals of
+decided batches.  Waiting rows, decisions and the new state are published as
+one version per micro-batch.  Verdicts therefore equal those of placing all
+batches in one run, and a restart resumes after the last decided batch.
 """
 
 from __future__ import annotations
@@ -28,43 +29,33 @@ from martlet.streaming import runtime
 B = "batch_id"
 HEADER_SCHEMA = T.StructType([T.StructField(B, T.LongType())] + SHOP_ORDERS.schema.fields[:-1])
 LINE_SCHEMA = T.StructType([T.StructField(B, T.LongType())] + ORDER_ITEMS.schema.fields)
+WAITING = {"waiting_orders": HEADER_SCHEMA, "waiting_items": LINE_SCHEMA}
 VERDICT_COLUMNS = [B, "accepted", "orders", "lines", "units", "failed_rules"]
 
 
-def _with_kind(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("_kind", T.StringType())])
-
-
 def _tagged(stream: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
     return stream.select(F.lit(kind).alias("_kind"), *[F.col(f.name) for f in schema.fields])
 
 
 def _decide_complete(spark: SparkSession, state_root: str, customers: DataFrame, final: bool,
-                     epoch: int, arrived: dict[str, DataFrame | None]) -> dict:
-    """Decide complete batches; return the tables and appends to publish."""
-    headers, lines = arrived["arrived_orders"], arrived["arrived_items"]
-    verdicts = runtime.current(spark, state_root, "batch_verdicts")
-    decided = verdicts.select(B) if verdicts is not None else None
-
-    def pending(df):
-        return df if decided is None else df.join(decided, B, "left_anti")
-
-    h, li = pending(headers), pending(lines)
+                     epoch: int, waiting: dict[str, DataFrame]) -> dict:
+    """Decide complete batches; return the tables and appends to publish, or nothing if none is complete."""
+    complete = F.lit(True)
     if not final:
+        # The latest batch of a stream is never complete, so it is among the waiting rows.
+        last = [rows.agg(F.max(B)).first()[0] for rows in waiting.values()]
         # Until something has arrived on both streams, nothing is complete.
-        last = [arrivals.agg(F.max(B)).first()[0] for arrivals in (headers, lines)]
         if None in last:
             return {}
-        bound = min(last)
-        h, li = h.where(F.col(B) < bound), li.where(F.col(B) < bound)
-    if h.limit(1).count() == 0 and li.limit(1).count() == 0:
+        complete = F.coalesce(F.col(B) < min(last), F.lit(False))
+    h, li = (waiting[name].where(complete) for name in WAITING)
+    if h.isEmpty() and li.isEmpty():
         return {}
     state_orders = runtime.current(spark, state_root, "shop_orders")
     state_items = runtime.current(spark, state_root, "order_items")
     products = runtime.current(spark, state_root, "products")
     work = f"{state_root.rstrip('/')}/_rounds/e{epoch}-{uuid.uuid4().hex[:8]}"
-    new = materialize(order_batches.decide(spark, h.drop("_kind"), li.drop("_kind"), state_orders, state_items,
-                                           products, customers, work))
+    new = materialize(order_batches.decide(spark, h, li, state_orders, state_items, products, customers, work))
     ok = new.where("accepted").select(B)
     new_orders = h.join(ok, B, "left_semi").select(
         *[F.col(c) if c in h.columns else F.lit(None).cast(SHOP_ORDERS.column(c).spark_type).alias(c)
@@ -73,7 +64,8 @@ def _decide_complete(spark: SparkSession, state_root: str, customers: DataFrame,
     new_items = li.join(ok, B, "left_semi").select(*state_items.columns)
     placed = li.join(ok, B, "left_semi").join(products.select("product_id").distinct(), "product_id", "left_semi")
     return {
-        "tables": {"products": apply_deltas(products, placed, "product_id", "stock_qty", "quantity")},
+        "tables": {"products": apply_deltas(products, placed, "product_id", "stock_qty", "quantity"),
+                   **{name: rows.where(~complete) for name, rows in waiting.items()}},
         "appends": {"shop_orders": new_orders, "order_items": new_items, "batch_verdicts": new},
     }
 
@@ -101,8 +93,7 @@ def place_order_stream(
                                                "units bigint, failed_rules array<string>")
     runtime.seed(
         spark, state_root, tables={"products": products},
-        appends={"arrived_orders": spark.createDataFrame([], _with_kind(HEADER_SCHEMA)),
-                 "arrived_items": spark.createDataFrame([], _with_kind(LINE_SCHEMA)),
+        appends={**{name: spark.createDataFrame([], schema) for name, schema in WAITING.items()},
                  "batch_verdicts": empty_verdicts},
         base={"shop_orders": start["shop_orders"], "order_items": start["order_items"]},
     )
@@ -115,21 +106,19 @@ def place_order_stream(
         if runtime.epoch_committed(s, state_root, epoch_id):
             return
         batch = batch.persist()
-        new_h = batch.where(F.col("_kind") == "order").select(*HEADER_SCHEMA.names, "_kind")
-        new_l = batch.where(F.col("_kind") == "line").select(*LINE_SCHEMA.names, "_kind")
-        arrived = {
-            "arrived_orders": runtime.current(s, state_root, "arrived_orders").unionByName(new_h),
-            "arrived_items": runtime.current(s, state_root, "arrived_items").unionByName(new_l),
-        }
-        change = _decide_complete(s, state_root, customers, False, epoch_id, arrived)
-        appends = {"arrived_orders": new_h, "arrived_items": new_l, **change.get("appends", {})}
-        runtime.commit_epoch(s, state_root, epoch_id, tables=change.get("tables"), appends=appends)
+        decided = runtime.current(s, state_root, "batch_verdicts").select(B)
+        # Rows of a batch that has its verdict come too late and change nothing.
+        new = {name: batch.where(F.col("_kind") == kind).select(*WAITING[name].names).join(decided, B, "left_anti")
+               for name, kind in zip(WAITING, ("order", "line"), strict=True)}
+        waiting = {name: runtime.current(s, state_root, name).unionByName(rows) for name, rows in new.items()}
+        change = _decide_complete(s, state_root, customers, False, epoch_id, waiting) or {"appends": new}
+        runtime.commit_epoch(s, state_root, epoch_id, **change)
         batch.unpersist()
 
     runtime.run_available(both.writeStream.foreachBatch(handle), checkpoint)
     if input_ended:
-        arrived = {n: runtime.current(spark, state_root, n) for n in ("arrived_orders", "arrived_items")}
-        change = _decide_complete(spark, state_root, customers, True, -1, arrived)
+        waiting = {name: runtime.current(spark, state_root, name) for name in WAITING}
+        change = _decide_complete(spark, state_root, customers, True, -1, waiting)
         if change:
-            runtime.commit_step(spark, state_root, "final", tables=change.get("tables"), appends=change.get("appends"))
+            runtime.commit_step(spark, state_root, "final", **change)
     return runtime.current(spark, state_root, "batch_verdicts").select(*VERDICT_COLUMNS)

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from martlet.specs import CATALOG_SCHEMA, CUSTOMERS, ORDER_ITEMS, PRODUCTS, SHOP_ORDERS
-from martlet.streaming import catalog, customers, lines, order_batches, orders
+from martlet.streaming import catalog, customers, lines, order_batches, orders, runtime
 
 T = dt.datetime
 
@@ -120,6 +120,10 @@ def test_customer_stream_ignores_late_corrections(spark, tmp_root):
     assert sorted((r.customer_id, r.first_name) for r in out.collect()) == [(1, "new"), (2, "added")]
 
 
+def waiting_batches(spark, state_root):
+    return {r.batch_id for name in order_batches.WAITING for r in runtime.current(spark, state_root, name).collect()}
+
+
 def test_order_batch_stream_equals_one_run(spark, tmp_root):
     from martlet.plans import order_batches as placing
 
@@ -147,10 +151,13 @@ def test_order_batch_stream_equals_one_run(spark, tmp_root):
     _write(li.where("batch_id <= 2"), f"{root}/l/a")
     order_batches.place_order_stream(spark, f"{root}/h/*", f"{root}/l/*", start, customers_df,
                                      f"{root}/st", f"{root}/cp", max_files=1, input_ended=False)
+    # Batch 1 is decided; only rows of batch 2, which may still grow, wait.
+    assert waiting_batches(spark, f"{root}/st") == {2}
     _write(h.where("batch_id > 2"), f"{root}/h/b")
     _write(li.where("batch_id > 2"), f"{root}/l/b")
     streamed = order_batches.place_order_stream(spark, f"{root}/h/*", f"{root}/l/*", start, customers_df,
                                                 f"{root}/st", f"{root}/cp", max_files=1)
+    assert waiting_batches(spark, f"{root}/st") == set()
     one_run = placing.place_order_batches(
         spark, h, li, spark.read.parquet(f"{root}/o.parquet"), spark.read.parquet(f"{root}/i.parquet"),
         spark.read.parquet(f"{root}/p.parquet"), customers_df, f"{root}/placed", f"{root}/work",
