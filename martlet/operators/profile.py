@@ -51,7 +51,7 @@ def null_counts(df: DataFrame, stage: str | None = None) -> DataFrame:
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
-    """``row_count`` and ``duplicate_rows`` in one grouped pass; copies collapse map-side."""
+    """``row_count`` and ``duplicate_rows`` in one grouped pass; ``operators.duplicates`` shuffles less of wide rows."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return groups.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("row_count"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.functions.missing import nan_to_null
-from martlet.operators import cleaning, profile
+from martlet.operators import cleaning, duplicates, profile
 from martlet.sources import snapshots
 from martlet.sources.csv import read_csv_exact, write_csv
 from martlet.session import materialize, shared_dir
@@ -44,12 +44,12 @@ def run_clean_catalog(spark: SparkSession, source: str, target_root: str, seed:
     # parse the multi-line CSV once; later steps read the written rows
     raw = materialize(read_csv_exact(spark, source, CATALOG_SCHEMA))
     filled = cleaning.fill_catalog(raw)
-    cleaned = cleaning.clean_catalog(raw, seed)
     missing = profile.null_counts(raw, "before").unionByName(profile.null_counts(filled, "after"))
-    deduplicated = cleaning.drop_duplicates(cleaning.fill_catalog(nan_to_null(raw)))
-    duplicates = (
-        profile.duplicate_count(filled).select(F.lit("before").alias("stage"), "*")
-        .unionByName(profile.duplicate_count(deduplicated).select(F.lit("after").alias("stage"), "*"))
+    deduplicated = duplicates.distinct_rows(cleaning.fill_catalog(nan_to_null(raw)))
+    cleaned = cleaning.with_total(cleaning.with_quantity(deduplicated, seed))
+    copies = (
+        duplicates.duplicate_count(filled).select(F.lit("before").alias("stage"), "*")
+        .unionByName(duplicates.duplicate_count(deduplicated).select(F.lit("after").alias("stage"), "*"))
     )
     version = snapshots.commit(
         spark,
@@ -57,7 +57,7 @@ def run_clean_catalog(spark: SparkSession, source: str, target_root: str, seed:
         {
             "cleaned": lambda path: write_csv(cleaned, path),
             "missing_counts": missing.coalesce(1),
-            "duplicate_counts": duplicates.coalesce(1),
+            "duplicate_counts": copies.coalesce(1),
         },
     )
     return CleanCatalogRun(

@@ -1,8 +1,9 @@
 """Catalog reports: profiles, cleaning steps, side views and top lists.
 
 Each function takes a session and the folder holding ``product_catalog``
-(and ``products`` for the price-ordered product list) and returns a lazy
-DataFrame.  The ``*_SQL`` constants state the same results in plain SQL.
+(and ``products`` for the price-ordered product list) and returns a
+DataFrame; those that look for duplicates or exact quantiles run a first pass
+right away.  The ``*_SQL`` constants state the same results in plain SQL.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.missing import nan_as_null
-from martlet.operators import cleaning, ordering, profile
+from martlet.operators import cleaning, duplicates, ordering, profile
 from martlet.operators.quantiles import approx_quantiles, long_values
 from martlet.session import scratch_path
 from martlet.sources.csv import read_csv, write_csv
@@ -98,8 +99,8 @@ def profile_duplicate_count(spark: SparkSession, root: str) -> DataFrame:
     """Row and duplicate counts of the raw, filled and deduplicated catalog."""
     raw = catalog(spark, root)
     filled = cleaning.fill_catalog(raw)
-    stages = [("raw", raw), ("filled", filled), ("deduplicated", cleaning.drop_duplicates(filled))]
-    parts = [profile.duplicate_count(df).select(F.lit(name).alias("stage"), "*") for name, df in stages]
+    stages = [("raw", raw), ("filled", filled), ("deduplicated", duplicates.distinct_rows(filled))]
+    parts = [duplicates.duplicate_count(df).select(F.lit(name).alias("stage"), "*") for name, df in stages]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -191,7 +192,7 @@ DROP_DUPLICATES_SQL = "SELECT DISTINCT * FROM product_catalog"
 
 
 def drop_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.drop_duplicates(catalog(spark, root))
+    return duplicates.distinct_rows(catalog(spark, root))
 
 
 # Quantity from the first 32 bits of md5('<seed>:<product_id>'), 1 to 5.
