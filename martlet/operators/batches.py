@@ -86,12 +86,3 @@ def settle(checks: DataFrame, batch: str = "batch_id") -> DataFrame:
         F.when(F.col("_f") == 1, F.lit(REJECTED)).when(F.col("_p") == 1, F.lit(ACCEPTED))
         .otherwise(F.lit(UNDECIDED)).alias("status"),
     )
-
-
-def holder_bounds(holders: DataFrame, key: str, status: DataFrame, batch: str = "batch_id") -> DataFrame:
-    """Per ``key`` value: the earliest accepted and the earliest not-rejected batch holding it."""
-    j = holders.join(status, batch)
-    return j.groupBy(key).agg(
-        F.min(F.when(F.col("status") == ACCEPTED, F.col(batch))).alias("_min_acc"),
-        F.min(F.when(F.col("status") != REJECTED, F.col(batch))).alias("_min_live"),
-    )

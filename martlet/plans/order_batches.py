@@ -8,18 +8,19 @@ quantity and price, a discount within 0 to 100, and no product's stock
 falling below zero.  Accepted batches append their rows and lower stock.
 
 Rules that depend only on the starting tables are evaluated once for all
-batches.  The rest depend on earlier decisions and are settled in rounds
-(see ``operators.batches``):
-
-* an id is taken if an earlier *accepted* batch holds it (definite failure)
-  and free if no earlier batch that may still be accepted holds it
-  (definite pass);
+batches.  The rest depend on earlier decisions, and only where batches want
+the same thing and there is not enough of it: an order or item id, which the
+first accepted batch takes, or a product's stock.  These are settled in
+rounds (see ``operators.batches``):
+
+* a batch passes for sure if enough is left even when every earlier batch
+  that may still be accepted is accepted, and fails for sure if the accepted
+  ones alone leave too little;
 * a line's order held by an earlier batch exists once that batch is
   accepted and is missing once every earlier holder is rejected;
-* stock passes for sure if it suffices even when every earlier batch that
-  may still be accepted is accepted, and fails for sure if it does not
-  suffice with the accepted ones alone.  Only products whose total demand
-  could exceed their stock need this check.
+* the earliest undecided batches, a bounded number, are decided one after
+  another.  Chains of batches that wait for each other grow with the input,
+  and without this step each link of a chain would take a round.
 
 Round results are checkpointed into a work folder, so a stopped run
 resumes from its last round, and the new tables are published once, under
@@ -28,14 +29,18 @@ a version name fixed at the start of the run, so no batch is applied twice.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import groupby
+from operator import itemgetter
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators.batches import (
-    ACCEPTED, REJECTED, UNDECIDED, exclusive_running_sum, holder_bounds, rule_names, settle,
+    ACCEPTED, REJECTED, UNDECIDED, exclusive_running_sum, rule_names, settle,
 )
 from martlet.operators.changes import apply_deltas
 from martlet.session import materialize, scratch_path, shared_dir
@@ -44,6 +49,8 @@ from martlet.sources.tables import load_table
 from martlet.specs import ORDER_STATUSES, SHOP_ORDERS
 
 B = "batch_id"
+# So many claims are decided one after another in a single task, in each round.
+IN_TURN = 50_000
 
 
 @dataclass
@@ -134,40 +141,81 @@ def demand(lines: DataFrame, stock: DataFrame) -> DataFrame:
     return q.join(stock, "product_id", "inner")
 
 
-def _stock_checks(dem: DataFrame, status: DataFrame, tight: DataFrame) -> DataFrame:
-    """Definite pass/fail of the stock rule for undecided batches on tight products."""
-    rows = (
-        dem.join(tight, "product_id", "inner")
-        .join(status, B)
-        .withColumn("_q_live", F.when(F.col("status") != REJECTED, F.col("_q")).otherwise(0))
-        .withColumn("_q_acc", F.when(F.col("status") == ACCEPTED, F.col("_q")).otherwise(0))
-    )
-    pre = exclusive_running_sum(rows, "product_id", B, ["_q_live", "_q_acc"])
-    return pre.where(F.col("status") == UNDECIDED).select(
-        B,
-        (F.col("_stock") - F.col("_q_live_before") - F.col("_q") >= 0).alias("passed"),
-        (F.col("_stock") - F.col("_q_acc_before") - F.col("_q") < 0).alias("failed"),
-    )
-
-
-def _id_checks(holders: DataFrame, key: str, status: DataFrame) -> DataFrame:
-    bounds = holder_bounds(holders, key, status)
-    rows = holders.join(status.where(F.col("status") == UNDECIDED), B).join(bounds, key)
-    return rows.select(
-        B,
-        (F.col("_min_live") >= F.col(B)).alias("passed"),
-        F.coalesce(F.col("_min_acc") < F.col(B), F.lit(False)).alias("failed"),
-    )
-
+def _claims(order_holders: DataFrame, item_holders: DataFrame | None, refs: DataFrame | None,
+            stock_demand: DataFrame | None, rejected: DataFrame) -> DataFrame:
+    """What batches may have to share: how much (``_q``) each wants of what is there (``_room``), per ``_key``.
 
-def _ref_checks(refs: DataFrame, order_holders: DataFrame, status: DataFrame) -> DataFrame:
-    bounds = holder_bounds(order_holders, "order_id", status)
-    rows = refs.join(status.where(F.col("status") == UNDECIDED), B).join(bounds, "order_id", "left")
-    return rows.select(
-        B,
-        F.coalesce(F.col("_min_acc") < F.col(B), F.lit(False)).alias("passed"),
-        F.coalesce(F.col("_min_live") > F.col(B), F.lit(True)).alias("failed"),
-    )
+    An order or item id is there once and its first accepted holder takes it.  A line whose order only an
+    earlier batch brings ``_needs`` that id taken, and takes nothing itself.  Left out are batches in
+    ``rejected`` and keys of which there is enough for all batches, whatever is decided.
+    """
+    def rows(df: DataFrame, kind: str, key: str, q=F.lit(1), room=F.lit(1), needs: bool = False) -> DataFrame:
+        return df.select(B, F.struct(F.lit(kind).alias("kind"), F.col(key).alias("id")).alias("_key"),
+                         q.cast("bigint").alias("_q"), room.cast("bigint").alias("_room"), F.lit(needs).alias("_needs"))
+
+    wanted = rows(order_holders, "order", "order_id")
+    if item_holders is not None:
+        wanted = (wanted.unionByName(rows(refs, "order", "order_id", q=F.lit(0), needs=True))
+                  .unionByName(rows(item_holders, "item", "item_id"))
+                  .unionByName(rows(stock_demand, "product", "product_id", F.col("_q"), F.col("_stock"))))
+    wanted = wanted.join(rejected, B, "left_anti")
+    scarce = wanted.groupBy("_key").agg(
+        F.sum("_q").alias("_all"), F.max("_room").alias("_there"), F.max("_needs").alias("_needed")
+    ).where((F.col("_all") > F.col("_there")) | F.col("_needed"))
+    return wanted.join(scarce.select("_key"), "_key", "left_semi")
+
+
+def _in_turn(claims: DataFrame) -> DataFrame:
+    """Decide the batches of ``claims`` one after another in one task; no batch before them is undecided."""
+
+    def verdicts(rows: pd.DataFrame) -> pd.DataFrame:
+        taken, found = Counter(), []
+        rows = rows.sort_values(B)
+        wants = zip(rows[B].tolist(), [(k["kind"], k["id"]) for k in rows["_key"]], rows["_q"].tolist(),
+                    rows["_room"].tolist(), rows["_needs"].tolist(), strict=True)
+        for batch, group in groupby(wants, key=itemgetter(0)):
+            own = list(group)
+            fits = all(room - taken[key] < 1 if needs else room - taken[key] >= q for _, key, q, room, needs in own)
+            if fits:
+                for _, key, q, _, _ in own:
+                    taken[key] += q
+            found.append((batch, ACCEPTED if fits else REJECTED))
+        return pd.DataFrame(found, columns=[B, "status"])
+
+    return claims.groupBy().applyInPandas(verdicts, f"{B} bigint, status string")
+
+
+def _settle_claims(spark: SparkSession, work_root: str, claims: DataFrame) -> None:
+    """Decide every batch of ``claims`` in rounds and save the decisions of each round.
+
+    ``_placed`` marks claims of accepted batches.  A round decides the earliest undecided batches, up to
+    ``IN_TURN`` claims, one after another, and all later ones whose outcome is the same however the
+    undecided batches before them end.
+    """
+    while not claims.where(~F.col("_placed")).isEmpty():
+        sums = exclusive_running_sum(
+            claims.withColumn("_q_placed", F.when(F.col("_placed"), F.col("_q")).otherwise(0)),
+            "_key", B, ["_q", "_q_placed"])
+        waiting = materialize(sums.where(~F.col("_placed")).select(
+            B, "_key", "_q", "_needs", (F.col("_room") - F.col("_q_placed_before")).alias("_room"),
+            (F.col("_q_before") - F.col("_q_placed_before")).alias("_ahead")))
+        count, early = waiting.count(), F.lit(True)
+        if count > IN_TURN:
+            early = F.col(B) < waiting.agg(F.percentile_approx(B, IN_TURN / count, 10_000)).first()[0]
+        decided = _in_turn(waiting.where(early))
+        if count > IN_TURN:
+            left = F.col("_room") - F.col("_ahead")
+            decided = decided.unionByName(settle(waiting.where(~early).select(
+                B,
+                F.when(F.col("_needs"), F.col("_room") < 1).otherwise(left >= F.col("_q")).alias("passed"),
+                F.when(F.col("_needs"), left >= 1).otherwise(F.col("_room") < F.col("_q")).alias("failed"),
+            )).where(F.col("status") != UNDECIDED))
+        decided = _save_round(spark, work_root, decided)
+        if count <= IN_TURN:
+            return
+        claims = materialize(
+            waiting.join(decided, B, "left").where(F.coalesce(F.col("status") != REJECTED, F.lit(True)))
+            .select(B, "_key", "_q", "_room", "_needs", F.col("status").isNotNull().alias("_placed")))
 
 
 def decide(
@@ -206,16 +254,19 @@ def decide(
         batches = batches.unionByName(items.select(B))
         item_holders = i.select(B, "item_id").where(F.col("item_id").isNotNull()).distinct()
         refs = i.where(F.col("_ref") == "earlier").select(B, "order_id").distinct()
-    static = rule_names(static_parts, B, "_rules")
+    static = materialize(rule_names(static_parts, B, "_rules"))
     batches = batches.distinct()
 
-    status = _resume(spark, work_root)
-    if status is None:
-        status = batches.join(static, B, "left").select(
-            B, F.when(F.size(F.coalesce(F.col("failed_rules"), F.array())) > 0, F.lit(REJECTED))
-            .otherwise(F.lit(UNDECIDED)).alias("status")
-        )
-        status = _save_round(spark, work_root, status)
+    decided = _resume(spark, work_root)
+    if decided is None:
+        decided = _save_round(spark, work_root, static.select(B, F.lit(REJECTED).alias("status")))
+    claims = _claims(order_holders, item_holders, refs, dem.where(F.col("_stock_ok")) if lines else None,
+                     decided.where(F.col("status") == REJECTED).select(B))
+    _settle_claims(spark, work_root, materialize(
+        claims.join(decided, B, "left").select(*claims.columns, F.col("status").isNotNull().alias("_placed"))))
+    # A batch that has to share nothing has no decision of its own: nothing stands against it.
+    status = materialize(batches.join(_resume(spark, work_root), B, "left").select(
+        B, F.coalesce(F.col("status"), F.lit(ACCEPTED)).alias("status")))
 
     tight = None
     if lines:
@@ -225,22 +276,6 @@ def decide(
             .groupBy("product_id").agg(F.sum(F.greatest("_q", F.lit(0))).alias("_total"), F.max("_stock").alias("_s"))
             .where(F.col("_total") > F.col("_s")).select("product_id")
         )
-    while status.where(F.col("status") == UNDECIDED).limit(1).count() > 0:
-        checks = _id_checks(order_holders, "order_id", status)
-        if lines:
-            checks = (
-                checks.unionByName(_id_checks(item_holders, "item_id", status))
-                .unionByName(_ref_checks(refs, order_holders, status))
-                .unionByName(_stock_checks(dem.where(F.col("_stock_ok")), status, tight))
-            )
-        settled = settle(checks)
-        undecided = status.where(F.col("status") == UNDECIDED).select(B)
-        updated = (
-            undecided.join(settled, B, "left")
-            .select(B, F.coalesce(F.col("status"), F.lit(ACCEPTED)).alias("status"))
-        )
-        status = _save_round(spark, work_root, status.where(F.col("status") != UNDECIDED).unionByName(updated))
-
     return _verdicts(o, i, dem, tight, status, static, order_holders, item_holders, refs, batches)
 
 
@@ -300,9 +335,10 @@ def _resume(spark: SparkSession, work_root: str) -> DataFrame | None:
     return snapshots.read_table(spark, work_root, "status")
 
 
-def _save_round(spark: SparkSession, work_root: str, status: DataFrame) -> DataFrame:
-    version = snapshots.commit(spark, work_root, {"status": status.repartition(B)}, carry=False)
-    return spark.read.parquet(*snapshots.table_paths(spark, work_root, version, "status"))
+def _save_round(spark: SparkSession, work_root: str, decided: DataFrame) -> DataFrame:
+    """Add the decisions of a round to those saved before; return the added ones."""
+    version = snapshots.commit(spark, work_root, appends={"status": decided})
+    return spark.read.parquet(snapshots.table_paths(spark, work_root, version, "status")[-1])
 
 
 def place_order_batches(

@@ -67,3 +67,35 @@ def test_layout_keeps_empty_and_null_status_apart(spark, tmp_root):
     version = change_jobs.write_order_layout(spark, orders, tmp_root)
     laid = change_jobs.read_order_layout(spark, tmp_root, version)
     assert {r["order_id"]: r["status"] for r in laid.collect()} == {0: "", 1: None, 2: "Pending"}
+
+
+def chain(spark, length):
+    """Each batch takes the last piece of its own product and of the next batch's, so every second one is rejected."""
+    orders = [(b, 100 + b, 1, DAY, "Pending", PRICE) for b in range(1, length + 1)]
+    items = [(b, 1000 + 2 * b + k, 100 + b, b + k, 1, PRICE, None) for b in range(1, length + 1) for k in (0, 1)]
+    data = shop(spark)
+    return data | {
+        "orders": spark.createDataFrame(orders, data["orders"].schema), "items": spark.createDataFrame(items, data["items"].schema),
+        "products": spark.createDataFrame([(p, "Lamp", "Home", None, PRICE, 1) for p in range(1, length + 2)], PRODUCTS.schema),
+    }
+
+
+def test_a_chain_of_batches_that_wait_for_each_other_takes_few_rounds(spark, tmp_root):
+    found = rows(order_batches.decide(spark, **chain(spark, 12), work_root=f"{tmp_root}/work"))
+    assert found == {b: (True, []) if b % 2 else (False, ["stock"]) for b in range(1, 13)}
+    assert len(snapshots.committed_versions(spark, f"{tmp_root}/work")) <= 3
+
+
+def test_verdicts_do_not_depend_on_how_many_claims_are_decided_in_turn(spark, tmp_root, monkeypatch):
+    monkeypatch.setattr(order_batches, "IN_TURN", 6)
+    data = chain(spark, 8)
+    # Batch 9 repeats the order id of accepted batch 1; 10 adds to the order of rejected batch 2, 11 to that of batch 3.
+    more = [(9, 101, 1, DAY, "Pending", PRICE)]
+    added = [(10, 2001, 102, 20, 1, PRICE, None), (11, 2002, 103, 20, 1, PRICE, None)]
+    data["orders"] = data["orders"].unionByName(spark.createDataFrame(more, data["orders"].schema))
+    data["items"] = data["items"].unionByName(spark.createDataFrame(added, data["items"].schema))
+    data["products"] = data["products"].unionByName(spark.createDataFrame([(20, "Desk", "Home", None, PRICE, 5)], PRODUCTS.schema))
+    expected = {b: (True, []) if b % 2 else (False, ["stock"]) for b in range(1, 9)}
+    expected |= {9: (False, ["order_id"]), 10: (False, ["order_ref"]), 11: (True, [])}
+    for _ in range(2):
+        assert rows(order_batches.decide(spark, **data, work_root=f"{tmp_root}/work")) == expected
