@@ -99,3 +99,12 @@ def test_verdicts_do_not_depend_on_how_many_claims_are_decided_in_turn(spark, tm
     expected |= {9: (False, ["order_id"]), 10: (False, ["order_ref"]), 11: (True, [])}
     for _ in range(2):
         assert rows(order_batches.decide(spark, **data, work_root=f"{tmp_root}/work")) == expected
+
+
+def test_stock_after_a_chain_of_waiting_batches(spark, tmp_root):
+    data, work = chain(spark, 12), f"{tmp_root}/work"
+    run = order_batches.place_order_batches(spark, **data, target_root=f"{tmp_root}/tables", work_root=work)
+    stock = order_batches.stock_after_placement(data["products"], data["items"], run.verdicts)
+    # Batches 1, 3, ... 11 take the only piece of products 1 to 12; nobody gets that of product 13.
+    assert {r.product_id: (r.placed_quantity, r.stock_after) for r in stock.collect()} == {p: (1, 0) if p < 13 else (0, 1) for p in range(1, 14)}
+    assert len(snapshots.committed_versions(spark, work)) <= 3
