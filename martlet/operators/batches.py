@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.operators.joins import by_key
+
 ACCEPTED, REJECTED, UNDECIDED = "accepted", "rejected", "undecided"
 BLOCK = 1024
 
@@ -50,7 +52,7 @@ def exclusive_running_sum(
         prefix = sums.select(
             key, "_unit", *[F.coalesce(F.sum(v).over(w), F.lit(0)).alias(f"_{v}_{level}") for v in values]
         )
-        out = out.withColumn("_unit", unit).join(prefix, [key, "_unit"], "left").drop("_unit")
+        out = out.withColumn("_unit", unit).join(by_key(prefix), [key, "_unit"], "left").drop("_unit")
     return out.select(
         *df.columns,
         *[sum((F.coalesce(F.col(f"_{v}_{lv}"), F.lit(0)) for lv in range(levels)), F.lit(0)).cast("bigint")

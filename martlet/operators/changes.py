@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.operators.joins import by_key
 from martlet.specs import TableSpec
 
 
@@ -33,7 +34,7 @@ def apply_deltas(df: DataFrame, deltas: DataFrame, key: str, column: str, amount
     """
     per_key = deltas.groupBy(key).agg(F.sum(amount).alias("_delta"))
     dtype = df.schema[column].dataType
-    joined = df.join(per_key, key, "left")
+    joined = df.join(by_key(per_key), key, "left")
     return joined.select(
         *[
             (F.col(c) - F.coalesce(F.col("_delta"), F.lit(0))).cast(dtype).alias(c) if c == column else F.col(c)

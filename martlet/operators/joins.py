@@ -32,6 +32,15 @@ def with_match(df: DataFrame, key: str, other: DataFrame, other_key: str) -> Dat
     return df.join(keys, df[key] == keys["__k"], "left_semi")
 
 
+def by_key(df: DataFrame) -> DataFrame:
+    """``df`` as one side of a join that moves the rows of both sides by key.
+
+    Spark sends a side whose files are small whole through its driver to every executor, but a list of ids
+    takes many times its file size in memory.  This is for sides that grow with the input.
+    """
+    return df.hint("merge")
+
+
 def _pad(df: DataFrame, template: DataFrame) -> DataFrame:
     """``df`` plus null columns for every column of ``template`` it lacks."""
     missing = [f for f in template.schema.fields if f.name not in df.columns]

@@ -43,6 +43,7 @@ from martlet.operators.batches import (
     ACCEPTED, REJECTED, UNDECIDED, exclusive_running_sum, rule_names, settle,
 )
 from martlet.operators.changes import apply_deltas
+from martlet.operators.joins import by_key
 from martlet.session import materialize, scratch_path, shared_dir
 from martlet.sources import snapshots
 from martlet.sources.tables import load_table
@@ -66,12 +67,12 @@ def _flags(pairs: list[tuple[str, object]]):
 def _marked(df: DataFrame, key: str, other: DataFrame, marker: str, batch: DataFrame) -> DataFrame:
     """``df`` with boolean ``marker``: whether ``key`` is among the keys of ``other``.
 
-    ``other`` is first reduced to the keys of ``batch``, the incoming rows behind ``df``: those are few
-    enough to send around, so a large stored table is filtered where it lies instead of being shuffled.
+    ``other`` is first reduced to the keys of ``batch``, the incoming rows behind ``df``.  Of a large stored
+    table only the keys move.
     """
     wanted = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    keys = other.select(key).join(wanted, key, "left_semi").distinct()
-    return df.join(keys.withColumn(marker, F.lit(True)), key, "left").withColumn(
+    keys = other.select(key).join(by_key(wanted), key, "left_semi").distinct()
+    return df.join(by_key(keys.withColumn(marker, F.lit(True))), key, "left").withColumn(
         marker, F.coalesce(F.col(marker), F.lit(False))
     )
 
@@ -79,7 +80,7 @@ def _marked(df: DataFrame, key: str, other: DataFrame, marker: str, batch: DataF
 def order_static_rules(orders: DataFrame, state_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Incoming order rows with ``_rules``: rules decided by the starting tables alone."""
     per = orders.groupBy(B, "order_id").agg(F.count(F.lit(1)).alias("_same_id"))
-    o = orders.join(per, [B, "order_id"], "left")
+    o = orders.join(by_key(per), [B, "order_id"], "left")
     o = _marked(o, "order_id", state_orders, "_in_state", orders)
     o = _marked(o, "customer_id", customers, "_known_customer", orders)
     return o.withColumn("_rules", _flags([
@@ -99,14 +100,14 @@ def line_static_rules(items: DataFrame, orders: DataFrame, state_orders: DataFra
     order), ``earlier`` (only an order of an earlier batch) or ``none``.
     """
     per = items.groupBy(B, "item_id").agg(F.count(F.lit(1)).alias("_same_id"))
-    i = items.join(per, [B, "item_id"], "left")
+    i = items.join(by_key(per), [B, "item_id"], "left")
     i = _marked(i, "item_id", state_items, "_in_state", items)
     i = _marked(i, "product_id", products, "_known_product", items)
     i = _marked(i, "order_id", state_orders, "_order_in_state", items)
     own = orders.select(B, "order_id").distinct().withColumn("_own", F.lit(True))
-    i = i.join(own, [B, "order_id"], "left")
+    i = i.join(by_key(own), [B, "order_id"], "left")
     first = orders.groupBy("order_id").agg(F.min(B).alias("_first_holder"))
-    i = i.join(first, "order_id", "left")
+    i = i.join(by_key(first), "order_id", "left")
     ref = (
         F.when(F.col("_own").isNotNull(), "own")
         .when(F.col("_order_in_state"), "state")
@@ -138,7 +139,7 @@ def product_stock(products: DataFrame) -> DataFrame:
 def demand(lines: DataFrame, stock: DataFrame) -> DataFrame:
     """Summed quantity per batch and known product, with the product's stock."""
     q = lines.groupBy(B, "product_id").agg(F.sum("quantity").cast("bigint").alias("_q"))
-    return q.join(stock, "product_id", "inner")
+    return q.join(by_key(stock), "product_id", "inner")
 
 
 def _claims(order_holders: DataFrame, item_holders: DataFrame | None, refs: DataFrame | None,
@@ -158,11 +159,11 @@ def _claims(order_holders: DataFrame, item_holders: DataFrame | None, refs: Data
         wanted = (wanted.unionByName(rows(refs, "order", "order_id", q=F.lit(0), needs=True))
                   .unionByName(rows(item_holders, "item", "item_id"))
                   .unionByName(rows(stock_demand, "product", "product_id", F.col("_q"), F.col("_stock"))))
-    wanted = wanted.join(rejected, B, "left_anti")
+    wanted = wanted.join(by_key(rejected), B, "left_anti")
     scarce = wanted.groupBy("_key").agg(
         F.sum("_q").alias("_all"), F.max("_room").alias("_there"), F.max("_needs").alias("_needed")
     ).where((F.col("_all") > F.col("_there")) | F.col("_needed"))
-    return wanted.join(scarce.select("_key"), "_key", "left_semi")
+    return wanted.join(by_key(scarce.select("_key")), "_key", "left_semi")
 
 
 def _in_turn(claims: DataFrame) -> DataFrame:
@@ -214,7 +215,7 @@ def _settle_claims(spark: SparkSession, work_root: str, claims: DataFrame) -> No
         if count <= IN_TURN:
             return
         claims = materialize(
-            waiting.join(decided, B, "left").where(F.coalesce(F.col("status") != REJECTED, F.lit(True)))
+            waiting.join(by_key(decided), B, "left").where(F.coalesce(F.col("status") != REJECTED, F.lit(True)))
             .select(B, "_key", "_q", "_room", "_needs", F.col("status").isNotNull().alias("_placed")))
 
 
@@ -244,7 +245,7 @@ def decide(
     if lines:
         i = materialize(line_static_rules(items, orders, state_orders, state_items, products))
         stock = product_stock(products)
-        dem = materialize(demand(items.join(products.select("product_id").distinct(), "product_id", "left_semi"),
+        dem = materialize(demand(items.join(by_key(products.select("product_id").distinct()), "product_id", "left_semi"),
                                  stock))
         static_stock = dem.select(
             B, F.when(~F.col("_stock_ok") | (F.col("_q") > F.col("_stock")), F.array(F.lit("stock")))
@@ -263,9 +264,9 @@ def decide(
     claims = _claims(order_holders, item_holders, refs, dem.where(F.col("_stock_ok")) if lines else None,
                      decided.where(F.col("status") == REJECTED).select(B))
     _settle_claims(spark, work_root, materialize(
-        claims.join(decided, B, "left").select(*claims.columns, F.col("status").isNotNull().alias("_placed"))))
+        claims.join(by_key(decided), B, "left").select(*claims.columns, F.col("status").isNotNull().alias("_placed"))))
     # A batch that has to share nothing has no decision of its own: nothing stands against it.
-    status = materialize(batches.join(_resume(spark, work_root), B, "left").select(
+    status = materialize(batches.join(by_key(_resume(spark, work_root)), B, "left").select(
         B, F.coalesce(F.col("status"), F.lit(ACCEPTED)).alias("status")))
 
     tight = None
@@ -284,19 +285,19 @@ def _verdicts(o, i, dem, tight, status, static, order_holders, item_holders, ref
     acc = status.where(F.col("status") == ACCEPTED)
 
     def taken(holders: DataFrame, key: str, name: str) -> DataFrame:
-        first_acc = holders.join(acc, B).groupBy(key).agg(F.min(B).alias("_min_acc"))
-        return holders.join(first_acc, key).where(F.col("_min_acc") < F.col(B)).select(
+        first_acc = holders.join(by_key(acc), B).groupBy(key).agg(F.min(B).alias("_min_acc"))
+        return holders.join(by_key(first_acc), key).where(F.col("_min_acc") < F.col(B)).select(
             B, F.array(F.lit(name)).alias("_rules")
         )
 
     broken = taken(order_holders, "order_id", "order_id")
     if i is not None:
-        first_acc_order = order_holders.join(acc, B).groupBy("order_id").agg(F.min(B).alias("_min_acc"))
-        missing_ref = refs.join(first_acc_order, "order_id", "left").where(
+        first_acc_order = order_holders.join(by_key(acc), B).groupBy("order_id").agg(F.min(B).alias("_min_acc"))
+        missing_ref = refs.join(by_key(first_acc_order), "order_id", "left").where(
             F.coalesce(F.col("_min_acc") >= F.col(B), F.lit(True))
         ).select(B, F.array(F.lit("order_ref")).alias("_rules"))
         stock_rows = (
-            dem.where(F.col("_stock_ok")).join(tight, "product_id", "inner").join(status, B)
+            dem.where(F.col("_stock_ok")).join(by_key(tight), "product_id", "inner").join(by_key(status), B)
             .withColumn("_q_acc", F.when(F.col("status") == ACCEPTED, F.col("_q")).otherwise(0))
         )
         short = exclusive_running_sum(stock_rows, "product_id", B, ["_q_acc"]).where(
@@ -315,9 +316,9 @@ def _verdicts(o, i, dem, tight, status, static, order_holders, item_holders, ref
         F.coalesce(F.col("failed_rules"), empty), F.coalesce(F.col("_dep"), empty)
     )))
     return (
-        batches.join(status, B, "left")
-        .join(static, B, "left").join(dependent, B, "left")
-        .join(counts_o, B, "left").join(counts_i, B, "left")
+        batches.join(by_key(status), B, "left")
+        .join(by_key(static), B, "left").join(by_key(dependent), B, "left")
+        .join(by_key(counts_o), B, "left").join(by_key(counts_i), B, "left")
         .select(
             B,
             (F.col("status") == ACCEPTED).alias("accepted"),
@@ -367,13 +368,13 @@ def place_order_batches(
     version = _publish_name(spark, work_root)
     if not snapshots.is_committed(spark, target_root, version):
         ok = verdicts.where("accepted").select(B)
-        new_orders = orders.join(ok, B, "left_semi").select(
+        new_orders = orders.join(by_key(ok), B, "left_semi").select(
             *[F.col(c) if c in orders.columns else F.lit(None).cast(SHOP_ORDERS.column(c).spark_type).alias(c)
               for c in state_orders.columns]
         )
-        new_items = items.join(ok, B, "left_semi").select(*state_items.columns)
+        new_items = items.join(by_key(ok), B, "left_semi").select(*state_items.columns)
         known = products.select("product_id").distinct()
-        placed = items.join(ok, B, "left_semi").join(known, "product_id", "left_semi")
+        placed = items.join(by_key(ok), B, "left_semi").join(by_key(known), "product_id", "left_semi")
         new_products = apply_deltas(products, placed, "product_id", "stock_qty", "quantity")
         tables, appends = {"products": new_products, "batch_verdicts": verdicts}, {}
         for name, start, rows in (("shop_orders", state_orders, new_orders), ("order_items", state_items, new_items)):
@@ -428,12 +429,12 @@ def stock_after_placement(products: DataFrame, items: DataFrame, verdicts: DataF
     """
     ok = verdicts.where("accepted").select(B)
     taken = (
-        items.join(ok, B, "left_semi")
+        items.join(by_key(ok), B, "left_semi")
         .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("placed_quantity"))
     )
     dtype = products.schema["stock_qty"].dataType
     placed = F.coalesce(F.col("placed_quantity"), F.lit(0))
-    return products.join(taken, "product_id", "left").select(
+    return products.join(by_key(taken), "product_id", "left").select(
         "product_id",
         F.col("stock_qty").alias("stock_before"),
         placed.cast("bigint").alias("placed_quantity"),
@@ -474,7 +475,7 @@ def insert_order_batches(
     version = _publish_name(spark, work_root)
     if not snapshots.is_committed(spark, target_root, version):
         ok = verdicts.where("accepted").select(B)
-        new_orders = orders.join(ok, B, "left_semi").select(
+        new_orders = orders.join(by_key(ok), B, "left_semi").select(
             *[F.col(c) if c in orders.columns else F.lit(None).cast(SHOP_ORDERS.column(c).spark_type).alias(c)
               for c in state_orders.columns]
         )

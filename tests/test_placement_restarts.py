@@ -108,3 +108,13 @@ def test_stock_after_a_chain_of_waiting_batches(spark, tmp_root):
     # Batches 1, 3, ... 11 take the only piece of products 1 to 12; nobody gets that of product 13.
     assert {r.product_id: (r.placed_quantity, r.stock_after) for r in stock.collect()} == {p: (1, 0) if p < 13 else (0, 1) for p in range(1, 14)}
     assert len(snapshots.committed_versions(spark, work)) <= 3
+
+
+def test_placement_sends_no_growing_table_whole_to_every_machine(spark, tmp_root, capsys):
+    data = chain(spark, 6)
+    decided = order_batches.decide(spark, **data, work_root=f"{tmp_root}/work")
+    stock = order_batches.stock_after_placement(data["products"], data["items"], decided)
+    for df in (decided, stock, order_batches.line_static_rules(*(data[k] for k in ("items", "orders", "state_orders", "state_items", "products")))):
+        df.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
