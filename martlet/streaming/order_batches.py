@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.operators.changes import apply_deltas
+from martlet.operators.joins import by_key
 from martlet.plans import order_batches
 from martlet.specs import ORDER_ITEMS, SHOP_ORDERS
 from martlet.session import materialize
@@ -57,12 +58,12 @@ def _decide_complete(spark: SparkSession, state_root: str, customers: DataFrame,
     work = f"{state_root.rstrip('/')}/_rounds/e{epoch}-{uuid.uuid4().hex[:8]}"
     new = materialize(order_batches.decide(spark, h, li, state_orders, state_items, products, customers, work))
     ok = new.where("accepted").select(B)
-    new_orders = h.join(ok, B, "left_semi").select(
+    new_orders = h.join(by_key(ok), B, "left_semi").select(
         *[F.col(c) if c in h.columns else F.lit(None).cast(SHOP_ORDERS.column(c).spark_type).alias(c)
           for c in state_orders.columns]
     )
-    new_items = li.join(ok, B, "left_semi").select(*state_items.columns)
-    placed = li.join(ok, B, "left_semi").join(products.select("product_id").distinct(), "product_id", "left_semi")
+    new_items = li.join(by_key(ok), B, "left_semi").select(*state_items.columns)
+    placed = li.join(by_key(ok), B, "left_semi").join(by_key(products.select("product_id").distinct()), "product_id", "left_semi")
     return {
         "tables": {"products": apply_deltas(products, placed, "product_id", "stock_qty", "quantity"),
                    **{name: rows.where(~complete) for name, rows in waiting.items()}},
@@ -108,7 +109,7 @@ def place_order_stream(
         batch = batch.persist()
         decided = runtime.current(s, state_root, "batch_verdicts").select(B)
         # Rows of a batch that has its verdict come too late and change nothing.
-        new = {name: batch.where(F.col("_kind") == kind).select(*WAITING[name].names).join(decided, B, "left_anti")
+        new = {name: batch.where(F.col("_kind") == kind).select(*WAITING[name].names).join(by_key(decided), B, "left_anti")
                for name, kind in zip(WAITING, ("order", "line"), strict=True)}
         waiting = {name: runtime.current(s, state_root, name).unionByName(rows) for name, rows in new.items()}
         change = _decide_complete(s, state_root, customers, False, epoch_id, waiting) or {"appends": new}
